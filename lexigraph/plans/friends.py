@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import graph as G
-from lexigraph.plans.store import read_latest, table_home, write_table, write_version
+from lexigraph.plans.store import read_latest, write_table, write_version
 from lexigraph.sources.tables import read_table
 
 
@@ -97,16 +97,15 @@ def upsert_adjacency(stored: DataFrame, batch_lines: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def apply_friend_batch(spark: SparkSession, table: str, batch_lines: DataFrame) -> DataFrame:
-    """Upsert ``batch_lines`` into the versioned adjacency table ``table`` and
+def apply_friend_batch(spark: SparkSession, home: str, batch_lines: DataFrame) -> DataFrame:
+    """Upsert ``batch_lines`` into the versioned adjacency table at ``home`` and
     return the new version."""
-    home = table_home(spark, table)
     current = read_latest(spark, home, ADJACENCY_SCHEMA)
     if current is None:
         current = spark.createDataFrame([], ADJACENCY_SCHEMA)
     return write_version(upsert_adjacency(current, batch_lines), home)
 
 
-def load_adjacency(spark: SparkSession, table: str, lines: DataFrame) -> DataFrame:
-    """Write the adjacency of ``lines`` as the first version of ``table``."""
-    return write_version(G.adjacency(lines), table_home(spark, table))
+def load_adjacency(spark: SparkSession, home: str, lines: DataFrame) -> DataFrame:
+    """Write the adjacency of ``lines`` as a new version of the table at ``home``."""
+    return write_version(G.adjacency(lines), home)

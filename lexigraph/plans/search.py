@@ -135,3 +135,11 @@ def search_run_all(spark: SparkSession, base_dir: str) -> DataFrame:
     multi = _multi(stored, spark, base_dir).withColumn("kind", F.lit("multi"))
     results = single.unionByName(multi).select("kind", "query_id", "rank", "movie_id", "title", "score")
     return write_table(results, "search_results")
+
+
+def duplicate_plots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of movies whose plot summaries are exactly the same text."""
+    from lexigraph.operators.duplicates import exact_duplicate_groups
+
+    groups = exact_duplicate_groups(read_table(spark, base_dir, "movie_plots"), "movie_id", "summary")
+    return groups.select("group_id", F.col("_ids").alias("movie_ids"), F.col("_n").alias("n_movies"))

@@ -10,9 +10,10 @@ folder, which must be visible to all executors:
 
 A plain write goes into a fresh folder per run, so that no job ever deletes
 or overwrites data. Tables that are updated over time (upserts, incremental
-indexes) are kept as numbered versions ``v00000001, v00000002, ...``; a version
-counts once Spark has committed it (its ``_SUCCESS`` marker exists), so a
-failed write is ignored and simply retried under the next number.
+indexes) are kept as numbered versions ``v00000001, v00000002, ...``; each
+write attempt of a version goes into its own folder, and a version counts
+once an attempt is committed (Spark's ``_SUCCESS`` marker exists), so a failed
+write is ignored and simply retried.
 """
 
 from __future__ import annotations
@@ -88,18 +89,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def committed_versions(spark: SparkSession, home: str) -> list[int]:
-    """Numbers of the committed versions under ``home``, ascending."""
-    fs, jpath = _fs(spark, home)
+def _attempts(spark: SparkSession, version_dir: str, marker: str) -> list[str]:
+    """Committed attempt folders of one version, in name order."""
+    fs, jpath = _fs(spark, version_dir)
     if not fs.exists(jpath):
         return []
     jvm = spark.sparkContext._jvm
+    done = []
+    for status in fs.listStatus(jpath):
+        if status.isDirectory() and status.getPath().getName().startswith("a-"):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+                done.append(status.getPath().toString())
+    return sorted(done)
+
+
+def committed_versions(spark: SparkSession, home: str, marker: str = "_SUCCESS") -> list[int]:
+    """Numbers of the committed versions under ``home``, ascending.
+
+    Each version folder ``vNNNNNNNN`` holds one folder per write attempt
+    (``a-<id>``); the version counts once an attempt has ``<marker>``.
+    """
+    fs, jpath = _fs(spark, home)
+    if not fs.exists(jpath):
+        return []
     found = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if _attempts(spark, status.getPath().toString(), marker):
                 found.append(int(name[1:]))
     return sorted(found)
 
@@ -108,6 +125,21 @@ def version_path(home: str, version: int) -> str:
     return f"{home}/v{version:08d}"
 
 
+def committed_path(spark: SparkSession, home: str, version: int, marker: str = "_SUCCESS") -> str | None:
+    """The folder holding committed version ``version``, or None."""
+    attempts = _attempts(spark, version_path(home, version), marker)
+    return attempts[0] if attempts else None
+
+
+def new_attempt(spark: SparkSession, home: str, version: int | None = None) -> tuple[int, str]:
+    """``(version, folder)`` for a new write attempt; without a number, the
+    version after the newest committed one."""
+    if version is None:
+        versions = committed_versions(spark, home)
+        version = (versions[-1] if versions else 0) + 1
+    return version, f"{version_path(home, version)}/a-{uuid.uuid4().hex[:12]}"
+
+
 def read_latest(spark: SparkSession, home: str, schema: str | None = None) -> DataFrame | None:
     """The newest committed version of a versioned table, or None."""
     versions = committed_versions(spark, home)
@@ -116,22 +148,25 @@ def read_latest(spark: SparkSession, home: str, schema: str | None = None) -> Da
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    return reader.parquet(version_path(home, versions[-1]))
+    return reader.parquet(committed_path(spark, home, versions[-1]))
 
 
 def write_version(df: DataFrame, home: str, version: int | None = None) -> DataFrame:
-    """Commit ``df`` as a new version of the table at ``home``.
+    """Commit ``df`` as version ``version`` (default: the next one) of the table at ``home``.
 
-    Without an explicit number the version after the newest committed one is
-    used. A folder left by a failed attempt has no ``_SUCCESS`` marker; it is
-    skipped and a later number is taken, so nothing is deleted.
+    Each attempt writes into its own folder and Spark's ``_SUCCESS`` marker
+    commits it; a failed attempt leaves an uncommitted folder that readers
+    ignore, and nothing is ever deleted or overwritten.
     """
     spark = df.sparkSession
-    if version is None:
-        versions = committed_versions(spark, home)
-        version = (versions[-1] if versions else 0) + 1
-    while path_exists(spark, version_path(home, version)):
-        version += 1
-    path = version_path(home, version)
+    _, path = new_attempt(spark, home, version)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_all_versions(spark: SparkSession, home: str, schema: str) -> DataFrame:
+    """Union of every committed version of an append-only table."""
+    paths = [committed_path(spark, home, v) for v in committed_versions(spark, home)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
