@@ -98,3 +98,17 @@ def entity_mentions(line: Column, stops: StopWords) -> Column:
 
     stripped = F.transform(runs, strip_leading_stops)
     return F.filter(stripped, lambda e: e.isNotNull())
+
+
+def word_shingles(text: Column, n: int = 3) -> Column:
+    """64-bit hashes of the runs of ``n`` consecutive words of ``text``.
+
+    Words are the lowercased maximal runs of letters, digits and underscores,
+    stop words included. A text of fewer than ``n`` words gives one shingle of
+    all its words, and a text without words gives an empty array.
+    """
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD_RUN), 0)
+    count = F.when(F.size(words) >= n, F.size(words) - n + 1).otherwise(F.least(F.size(words), F.lit(1)))
+    shingles = F.transform(F.sequence(F.lit(1), count),
+                           lambda i: F.xxhash64(F.array_join(F.slice(words, i, n), " ")))
+    return F.when(count > 0, shingles).otherwise(F.array().cast("array<bigint>"))

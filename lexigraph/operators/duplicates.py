@@ -22,3 +22,53 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str, text_col: str) -> DataF
     groups = keyed.groupBy("_digest", "_length").agg(F.array_sort(F.collect_set(id_col)).alias("_ids"))
     return (groups.where(F.size("_ids") >= 2)
             .select(F.get("_ids", 0).alias("group_id"), F.col("_ids"), F.size("_ids").cast("bigint").alias("_n")))
+
+
+def shingle_sets(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3) -> DataFrame:
+    """``(id, feature)``: the distinct word shingles of each id, over all its rows."""
+    from lexigraph.functions.text import word_shingles
+
+    return (docs.select(id_col, F.explode(word_shingles(F.col(text_col), shingle)).alias("feature"))
+            .distinct())
+
+
+def _set_signature(sets: DataFrame, id_col: str) -> DataFrame:
+    """``(id, size, s1, s2)``: an order-free fingerprint of each id's shingle set.
+
+    Two independent sums of 40-bit hash residues plus the set size: equal sets
+    always agree, different sets collide with negligible probability, and no
+    set is ever gathered into one array.
+    """
+    mask = F.lit(1 << 40)
+    return sets.groupBy(id_col).agg(
+        F.count(F.lit(1)).alias("size"),
+        F.sum(F.pmod(F.col("feature"), mask)).alias("s1"),
+        F.sum(F.pmod(F.xxhash64("feature"), mask)).alias("s2"))
+
+
+def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
+                         shingle: int = 3) -> DataFrame:
+    """``(<id>, other_id, similarity)``: near copies by Jaccard similarity of word shingles.
+
+    A document is the set of hashed ``shingle``-word runs over all rows of an
+    id (lowercased words, punctuation ignored). Ids whose sets are identical
+    form one class, reported as a star: each member paired with the class's
+    smallest id at similarity 1. This keeps a class of very many copies linear
+    in size rather than quadratic. Between the smallest ids of different
+    classes, every pair with Jaccard similarity at least ``threshold`` is found
+    by the blocked all-pairs search of :mod:`lexigraph.operators.similarity`.
+    Each pair appears once, with the smaller id first.
+    """
+    from lexigraph.operators.similarity import similar_pairs
+
+    sets = shingle_sets(docs, id_col, text_col, shingle)
+    sig = _set_signature(sets, id_col)
+    classes = sig.groupBy("size", "s1", "s2").agg(F.min(id_col).alias("_rep"))
+    members = sig.join(classes, ["size", "s1", "s2"])
+    stars = members.where(F.col(id_col) != F.col("_rep")).select(
+        F.col("_rep").alias(id_col), F.col(id_col).alias("other_id"), F.lit(1.0).alias("similarity"))
+    reps = members.where(F.col(id_col) == F.col("_rep")).select(id_col, "size")
+    vectors = sets.join(reps, id_col)
+    pairs = similar_pairs(vectors, id_col, "feature", "size", threshold=threshold, measure="jaccard")
+    found = pairs.select(F.col("id").alias(id_col), "other_id", F.col("score").alias("similarity"))
+    return stars.unionByName(found)

@@ -126,6 +126,15 @@ DUPLICATE_PLOTS = """WITH groups AS (
   FROM movie_plots WHERE summary IS NOT NULL GROUP BY summary HAVING count(DISTINCT movie_id) >= 2)
 SELECT movie_ids[1] AS group_id, movie_ids, CAST(len(movie_ids) AS BIGINT) AS n_movies FROM groups"""
 
+SIMILAR_PLOTS = f"""WITH {_PLOT_INDEX},
+unit AS (SELECT movie_id, term, weight / norm AS w FROM post JOIN norms USING (movie_id)
+         WHERE norm > 0 AND weight > 0),
+pairs AS (SELECT a.movie_id, b.movie_id AS similar_id, sum(a.w * b.w) AS score
+          FROM unit a JOIN unit b ON a.term = b.term AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 9) DESC, similar_id) AS rank
+           FROM pairs WHERE score > 0)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_id, score FROM ranked WHERE rank <= 10"""
+
 # -- entities ---------------------------------------------------------------
 
 _MENTIONS = f"""

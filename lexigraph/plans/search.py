@@ -143,3 +143,38 @@ def duplicate_plots(spark: SparkSession, base_dir: str) -> DataFrame:
 
     groups = exact_duplicate_groups(read_table(spark, base_dir, "movie_plots"), "movie_id", "summary")
     return groups.select("group_id", F.col("_ids").alias("movie_ids"), F.col("_n").alias("n_movies"))
+
+
+def plot_unit_vectors(post: DataFrame) -> DataFrame:
+    """``(movie_id, term, w)``: positive plot weights divided by the plot's norm.
+
+    Dot products of these vectors are cosine similarities; zero weights add
+    nothing to a dot product and are left out, and plots of zero norm have no
+    positive weight, so they drop out as well.
+    """
+    norms = S.document_norms(post, "movie_id").where(F.col("norm") > 0)
+    return (post.where(F.col("weight") > 0).join(norms.select("movie_id", "norm"), "movie_id")
+            .select("movie_id", "term", (F.col("weight") / F.col("norm")).alias("w")))
+
+
+def similar_plots(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every movie, the ``k`` other movies whose plot vectors are most cosine-similar."""
+    from lexigraph.operators.similarity import top_k_similar
+
+    unit = write_table(plot_unit_vectors(plot_index(spark, base_dir)["postings"]), "plot_unit_vectors")
+    top = top_k_similar(unit, "movie_id", "term", "w", k=k)
+    return write_table(top.select(F.col("id").alias("movie_id"), "rank",
+                                  F.col("other_id").alias("similar_id"), "score"), "similar_plots")
+
+
+def near_duplicate_plots(spark: SparkSession, base_dir: str, threshold: float = 0.8,
+                         shingle: int = 3) -> DataFrame:
+    """Pairs of movies whose plots are near copies: word-shingle Jaccard >= ``threshold``.
+
+    See :func:`lexigraph.operators.duplicates.near_duplicate_pairs`.
+    """
+    from lexigraph.operators.duplicates import near_duplicate_pairs
+
+    plots = S.corpus_rows(_plots(spark, base_dir), "summary")
+    pairs = near_duplicate_pairs(plots, "movie_id", "summary", threshold, shingle)
+    return write_table(pairs, "near_duplicate_plots")
