@@ -69,9 +69,10 @@ def tokens(messages: DataFrame, stops: StopWords, keep: list[str] | None = None)
     return messages.select("msg_id", *keep, message_tokens(F.col("text"), stops).alias("tokens"))
 
 
-def hashed_tf(tok: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """``(msg_id, feature, tf)``: hashed term counts, one row per stored bucket."""
-    return hashed_term_counts(tok, "tokens", num_features, keep=["msg_id"])
+def hashed_tf(tok: DataFrame, num_features: int = NUM_FEATURES,
+              keep: list[str] | None = None) -> DataFrame:
+    """``(msg_id, *keep, feature, tf)``: hashed term counts, one row per stored bucket."""
+    return hashed_term_counts(tok, "tokens", num_features, keep=["msg_id", *(keep or [])])
 
 
 def fit_idf(tf: DataFrame, n_messages: Column) -> DataFrame:
@@ -210,10 +211,16 @@ def pivot_scores(scores: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFra
 
 # -- a whole pipeline ---------------------------------------------------------
 
-def featurize(labelled: DataFrame, stops: StopWords, num_features: int = NUM_FEATURES) -> dict[str, DataFrame]:
-    """Tokens, hashed tf, the idf fitted on all given messages, and their values."""
-    tok = tokens(labelled, stops)
-    tf = hashed_tf(tok, num_features)
+def featurize(labelled: DataFrame, stops: StopWords, num_features: int = NUM_FEATURES,
+              keep: list[str] | None = None) -> dict[str, DataFrame]:
+    """Tokens, hashed tf, the idf fitted on all given messages, and their values.
+
+    ``keep`` columns of the messages (such as the label and the split) are
+    carried on every feature row, so that training needs no join back to the
+    messages.
+    """
+    tok = tokens(labelled, stops, keep)
+    tf = hashed_tf(tok, num_features, keep)
     n_messages = labelled.agg(F.count(F.lit(1))).scalar()
     idf = fit_idf(tf, n_messages)
     return {"tokens": tok, "tf": tf, "idf": idf, "values": tfidf(tf, idf), "n_messages": n_messages}
@@ -228,3 +235,13 @@ def train(train_msgs: DataFrame, values: DataFrame, by: list[str] | None = None)
     return {"priors": priors, "stats": stats, "likelihoods": feature_likelihoods(stats, by),
             "train_values": train_values}
 
+
+
+def train_on_values(train_msgs: DataFrame, train_values: DataFrame,
+                    by: list[str] | None = None) -> dict[str, DataFrame]:
+    """Like :func:`train`, for feature rows that already carry ``label`` (and ``by``)."""
+    by = by or []
+    priors = class_priors(train_msgs, by)
+    stats = class_feature_stats(train_values, by)
+    return {"priors": priors, "stats": stats, "likelihoods": feature_likelihoods(stats, by),
+            "train_values": train_values}

@@ -35,28 +35,43 @@ class SpamRun:
     stages share one definition.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = False):
+        """``materialize`` writes the messages and their feature values once, for
+        jobs that read them in several actions; tokenizing and hashing then run
+        once instead of once per action."""
         self.spark = spark
         sms = _sms(spark, base_dir)
         self.sms = sms
         self.stops = _stops(spark, base_dir)
-        self.messages = C.assign_split(C.labelled_messages(sms))
-        feats = C.featurize(self.messages, self.stops)
+        messages = C.assign_split(C.labelled_messages(sms)).select("msg_id", "label", "split", "text")
+        if materialize:
+            messages = write_table(messages, "spam_messages")
+        self.messages = messages
+        feats = C.featurize(messages, self.stops, keep=["label", "split"])
         self.tokens = feats["tokens"]
         self.tf = feats["tf"]
         self.idf = feats["idf"]
-        self.values = feats["values"]
         self.n_messages = feats["n_messages"]
-        self.train_msgs = self.messages.where(F.col("split") == "train").select("msg_id", "label")
-        self.test_msgs = self.messages.where(F.col("split") == "test").select("msg_id", "label")
-        model = C.train(self.train_msgs, self.values)
+        labelled_values = feats["values"]
+        if materialize:
+            self.idf = write_table(self.idf, "spam_idf_fit")
+            labelled_values = write_table(C.tfidf(self.tf, self.idf), "spam_values")
+        #: ``(msg_id, label, split, feature, value)``
+        self.labelled_values = labelled_values
+        self.values = labelled_values.select("msg_id", "feature", "value")
+        self.train_msgs = messages.where(F.col("split") == "train").select("msg_id", "label")
+        self.test_msgs = messages.where(F.col("split") == "test").select("msg_id", "label")
+        train_values = labelled_values.where(F.col("split") == "train").select(
+            "msg_id", "label", "feature", "value")
+        model = C.train_on_values(self.train_msgs, train_values)
         self.priors = model["priors"]
         self.stats = model["stats"]
         self.likelihoods = model["likelihoods"]
         self.train_values = model["train_values"]
 
     def test_scores(self) -> DataFrame:
-        test_values = self.values.join(self.test_msgs.select("msg_id"), "msg_id", "left_semi")
+        test_values = self.labelled_values.where(F.col("split") == "test").select(
+            "msg_id", "feature", "value")
         return C.class_scores(self.test_msgs, test_values, self.priors, self.likelihoods)
 
     def test_predictions(self) -> DataFrame:
@@ -86,7 +101,7 @@ def sms_message_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sms_hashed_tf(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SpamRun(spark, base_dir).tf
+    return SpamRun(spark, base_dir).tf.select("msg_id", "feature", "tf")
 
 
 def sms_tfidf_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,14 +175,14 @@ def model_table(priors: DataFrame, likelihoods: DataFrame) -> DataFrame:
 
 def spam_model_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on the training split; store the model and the idf per bucket."""
-    run = SpamRun(spark, base_dir)
+    run = SpamRun(spark, base_dir, materialize=True)
     write_table(run.idf.withColumn("n_messages", run.n_messages), "spam_idf")
     return write_table(model_table(run.priors, run.likelihoods), "spam_model")
 
 
 def spam_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job: quarantine, featurize, split, train, test, report one metrics row."""
-    run = SpamRun(spark, base_dir)
+    run = SpamRun(spark, base_dir, materialize=True)
     _, quarantine = M.ingest(run.sms)
     write_table(quarantine, "sms_quarantine")
     write_table(run.priors, "spam_priors")
@@ -187,7 +202,7 @@ def spam_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sms_predict_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every message with usable text, labelled or not, with the trained model."""
-    run = SpamRun(spark, base_dir)
+    run = SpamRun(spark, base_dir, materialize=True)
     everyone = C.scorable_messages(run.sms)
     tf = C.hashed_tf(C.tokens(everyone, run.stops))
     values = C.tfidf(tf, run.idf, run.n_messages)
@@ -204,7 +219,7 @@ def spam_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) ->
     repeated once per such fold (``folds - 1`` copies), and every model key
     carries the fold, so no fold is run as a separate job.
     """
-    run = SpamRun(spark, base_dir)
+    run = SpamRun(spark, base_dir, materialize=True)
     msgs = C.assign_fold(run.messages.select("msg_id", "label"), folds)
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda k: k != F.col("fold"))
     train_rows = msgs.select("msg_id", "label", F.explode(others).alias("model_fold"))
