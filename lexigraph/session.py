@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime broadcast
 #: decisions, partition coalescing and skew-join splitting), UTC time and no
-#: web UI.
+#: web UI, and a disk-backed state store for streams.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -14,6 +14,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (deduplication keys, window counts) lives in RocksDB on
+    # local disk rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
