@@ -6,6 +6,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import unnest_struct
+
 #: Number of feature buckets of the classifier.
 NUM_FEATURES = 100_000
 
@@ -25,10 +27,8 @@ def hashed_term_counts(df: DataFrame, tokens_col: str, num_features: int = NUM_F
     hashed = HashingTF(inputCol=tokens_col, outputCol="_tf_vector",
                        numFeatures=num_features).transform(df.select(*keep, tokens_col))
     vec = F.unwrap_udt("_tf_vector")
-    return hashed.select(
-        *keep,
-        F.inline(F.arrays_zip(vec.indices.alias("feature"), vec.values.alias("tf"))),
-    )
+    return unnest_struct(hashed, keep, F.arrays_zip(vec.indices.alias("feature"),
+                                                    vec.values.alias("tf")), "feature")
 
 
 def seeded_bucket(seed: int | str, key: Column, modulus: int) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import unnest
+
 
 def exact_duplicate_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(group_id, <id>s, n_<id>s)``: ids sharing byte-identical text.
@@ -28,8 +30,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3)
     """``(id, feature)``: the distinct word shingles of each id, over all its rows."""
     from lexigraph.functions.text import word_shingles
 
-    return (docs.select(id_col, F.explode(word_shingles(F.col(text_col), shingle)).alias("feature"))
-            .distinct())
+    return unnest(docs, [id_col], word_shingles(F.col(text_col), shingle), "feature").distinct()
 
 
 def _set_signature(sets: DataFrame, id_col: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import unnest
 from lexigraph.functions.ranking import rank_within
 from lexigraph.plans.store import cut_lineage
 
@@ -49,7 +50,7 @@ def rejected_tokens(lines: DataFrame) -> DataFrame:
     ``out_of_range`` for digits that do not fit a bigint. Empty tokens (empty
     lists, trailing commas) are not reported.
     """
-    tokens = lines.select("user_id", F.explode(_tokens(F.col("friends"))).alias("token"))
+    tokens = unnest(lines, ["user_id"], _tokens(F.col("friends")), "token")
     reason = (F.when(~F.col("token").rlike(DIGITS), F.lit("not_a_number"))
               .when(F.col("token").try_cast("bigint").isNull(), F.lit("out_of_range")))
     return (tokens.where(F.col("token") != "")
@@ -74,7 +75,7 @@ def edges(lines: DataFrame) -> DataFrame:
     Computed line by line, with no shuffle: the lines of a user need not be
     brought together to list its edges.
     """
-    return lines.select("user_id", F.explode(friend_array(F.col("friends"))).alias("friend_id"))
+    return unnest(lines, ["user_id"], friend_array(F.col("friends")), "friend_id")
 
 
 def edge_multiplicity(e: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import unnest
 from lexigraph.functions.ranking import rank_within, score_desc
 from lexigraph.functions.text import StopWords, search_tokens
 
@@ -39,7 +40,7 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, stops: StopWords) -> D
 
 def term_frequency(tokens: DataFrame, id_col: str) -> DataFrame:
     """``(id, term, tf)``: raw count per document and term; rows sharing an id add up."""
-    exploded = tokens.select(id_col, F.explode("tokens").alias("term"))
+    exploded = unnest(tokens, [id_col], F.col("tokens"), "term")
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
