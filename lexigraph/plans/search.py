@@ -128,9 +128,13 @@ def multi_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_run_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the index once, store it, answer every query line both ways it qualifies."""
     index = plot_index(spark, base_dir)
+    # Term counts are written first, so the corpus is tokenized once; the idf
+    # and the postings are then derived from the stored counts.
+    tf = write_table(index["tf"], "plot_term_counts")
+    n_docs = S.corpus_size(index["corpus"]).scalar()
     stored = dict(index)
-    stored["postings"] = write_table(index["postings"], "plot_postings")
-    stored["idf"] = write_table(index["idf"], "plot_idf")
+    stored["idf"] = write_table(S.inverse_document_frequency(S.document_frequency(tf), n_docs), "plot_idf")
+    stored["postings"] = write_table(S.postings(tf, stored["idf"]), "plot_postings")
     single = _single(stored["postings"], spark, base_dir).withColumn("kind", F.lit("single"))
     multi = _multi(stored, spark, base_dir).withColumn("kind", F.lit("multi"))
     results = single.unionByName(multi).select("kind", "query_id", "rank", "movie_id", "title", "score")
