@@ -45,7 +45,7 @@ def load_state(spark: SparkSession, home: str) -> dict | None:
 
 def _save_state(spark: SparkSession, home: str, tf: DataFrame, df: DataFrame,
                 n_docs: int, batches: list[str]) -> None:
-    _, path = store.new_attempt(spark, home)
+    _, path = store.new_attempt(spark, home, marker=STATE_MARKER)
     tf.write.parquet(f"{path}/tf")
     df.write.parquet(f"{path}/df")
     spark.createDataFrame([(n_docs, batches)], META_SCHEMA).coalesce(1).write.parquet(f"{path}/meta")

@@ -131,11 +131,12 @@ def committed_path(spark: SparkSession, home: str, version: int, marker: str = "
     return attempts[0] if attempts else None
 
 
-def new_attempt(spark: SparkSession, home: str, version: int | None = None) -> tuple[int, str]:
+def new_attempt(spark: SparkSession, home: str, version: int | None = None,
+                marker: str = "_SUCCESS") -> tuple[int, str]:
     """``(version, folder)`` for a new write attempt; without a number, the
-    version after the newest committed one."""
+    version after the newest one committed under ``marker``."""
     if version is None:
-        versions = committed_versions(spark, home)
+        versions = committed_versions(spark, home, marker)
         version = (versions[-1] if versions else 0) + 1
     return version, f"{version_path(home, version)}/a-{uuid.uuid4().hex[:12]}"
 
