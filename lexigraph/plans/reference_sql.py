@@ -225,6 +225,15 @@ SELECT l.user_id, l.friend_id,
 FROM links l
 WHERE NOT EXISTS (SELECT 1 FROM edges r WHERE r.user_id = l.friend_id AND r.friend_id = l.user_id)"""
 
+FRIEND_COMPONENTS = f"""WITH RECURSIVE {_EDGES},
+nodes AS (SELECT user_id AS node_id FROM friend_lists UNION SELECT friend_id FROM edges),
+links AS (SELECT user_id AS a, friend_id AS b FROM edges UNION SELECT friend_id, user_id FROM edges),
+reach(node_id, c) AS (
+  SELECT node_id, node_id FROM nodes
+  UNION
+  SELECT r.node_id, l.b FROM reach r JOIN links l ON l.a = r.c)
+SELECT node_id, min(c) AS component_id FROM reach GROUP BY node_id"""
+
 FRIEND_HOP_DISTANCE = f"""WITH {_EDGES},
 h1 AS (SELECT DISTINCT user_id AS source_id, friend_id AS node_id FROM edges WHERE user_id BETWEEN 1000 AND 1015),
 h2 AS (SELECT DISTINCT h.source_id, e.friend_id AS node_id FROM h1 h JOIN edges e ON e.user_id = h.node_id),
