@@ -305,7 +305,179 @@ r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9
 SELECT query_id, CAST(rank AS INTEGER) AS rank, msg_id, score FROM r WHERE rank <= 10"""
 
 
+# -- spam classifier ----------------------------------------------------------
+# Token buckets: MurmurHash3 x86 32-bit with seed 42 over the token's UTF-8
+# bytes, written out in 128-bit integers reduced modulo 2^32. Its published
+# constants: c1 = 0xcc9e2d51, c2 = 0x1b873593, step 0xe6546b64, finalizer
+# multipliers 0x85ebca6b and 0xc2b2ae35.
+
+_M32 = "4294967296"
+
+
+def _mul32(x: str, c: int) -> str:
+    return f"((({x}) * {c}) % {_M32})"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) % {_M32})"
+
+
+def _mix_k(k: str) -> str:
+    return _mul32(_rotl32(_mul32(k, 0xCC9E2D51), 15), 0x1B873593)
+
+
+_MIX_H = f"(({_rotl32('xor(h, ' + _mix_k('k') + ')', 13)} * 5 + {0xE6546B64}) % {_M32})"
+
+_SMS_FEATURES = f"""
+stops AS (SELECT list(word) AS sw FROM stop_words),
+msg_tokens AS (
+  SELECT msg_id, label,
+         list_filter(regexp_extract_all(regexp_replace(lower(text), '{_NOT_WORD_OR_SPACE}', '', 'g'), '{_WORD_RUN}'),
+                     lambda t: NOT list_contains(sw, t)) AS tokens
+  FROM valid, stops),
+tok_rows AS (SELECT msg_id, unnest(tokens) AS t FROM msg_tokens),
+scorable AS (SELECT msg_id, any_value(text) AS text FROM sms_messages
+             WHERE text IS NOT NULL AND strpos(text, chr(9)) = 0 GROUP BY msg_id),
+all_tok_rows AS (
+  SELECT msg_id,
+         unnest(list_filter(regexp_extract_all(regexp_replace(lower(text), '{_NOT_WORD_OR_SPACE}', '', 'g'),
+                                               '{_WORD_RUN}'),
+                            lambda t: NOT list_contains(sw, t))) AS t
+  FROM scorable, stops),
+mm_bytes AS (
+  SELECT t, octet_length(encode(t)) AS n,
+         list_transform(range(octet_length(encode(t))),
+                        lambda i: CAST(('0x' || substr(hex(encode(t)), 2 * i + 1, 2)) AS HUGEINT)) AS b
+  FROM (SELECT DISTINCT t FROM all_tok_rows)),
+mm_body AS (
+  SELECT t, n, b,
+         list_reduce(list_transform(range(n // 4),
+                                    lambda i: b[4 * i + 1] + (b[4 * i + 2] << 8) + (b[4 * i + 3] << 16)
+                                              + (b[4 * i + 4] << 24)),
+                     lambda h, k: {_MIX_H}, CAST(42 AS HUGEINT)) AS h
+  FROM mm_bytes),
+mm_tail AS (
+  SELECT t, n,
+         CASE WHEN n % 4 > 0
+              THEN xor(h, {_mix_k("coalesce(list_sum(list_transform(range(n % 4), lambda j: b[4 * (n // 4) + j + 1] << (8 * j))), 0)")})
+              ELSE h END AS h
+  FROM mm_body),
+mm_f1 AS (SELECT t, xor(xor(h, n), xor(h, n) >> 16) AS h FROM mm_tail),
+mm_f2 AS (SELECT t, {_mul32("h", 0x85EBCA6B)} AS h FROM mm_f1),
+mm_f3 AS (SELECT t, {_mul32("xor(h, h >> 13)", 0xC2B2AE35)} AS h FROM mm_f2),
+mm_f4 AS (SELECT t, xor(h, h >> 16) AS h FROM mm_f3),
+buckets AS (SELECT t, CAST((((CASE WHEN h >= 2147483648 THEN h - {_M32} ELSE h END) % 100000) + 100000) % 100000
+                           AS INTEGER) AS feature FROM mm_f4),
+tf AS (SELECT msg_id, feature, CAST(count(*) AS DOUBLE) AS tf FROM tok_rows JOIN buckets USING (t)
+       GROUP BY msg_id, feature),
+n_msgs AS (SELECT count(*) AS m FROM valid),
+bucket_df AS (SELECT feature, count(*) AS df FROM tf GROUP BY feature),
+vals AS (SELECT msg_id, feature, tf * ln((m + 1.0) / (df + 1.0)) AS value
+         FROM tf JOIN bucket_df USING (feature), n_msgs),
+train_msgs AS (SELECT msg_id, label FROM split WHERE split = 'train'),
+test_msgs AS (SELECT msg_id, label FROM split WHERE split = 'test'),
+train_vals AS (SELECT msg_id, label, feature, value FROM vals JOIN train_msgs USING (msg_id)),
+priors AS (SELECT label, count(*) AS n, count(*) / (SELECT count(*) FROM train_msgs) AS prior
+           FROM train_msgs GROUP BY label),
+stats AS (SELECT label, feature, sum(value) AS total, count(*) AS n FROM train_vals WHERE value > 0
+          GROUP BY label, feature),
+lik AS (SELECT label, feature, total / n AS likelihood FROM stats),
+test_pos AS (SELECT msg_id, feature, value FROM vals JOIN test_msgs USING (msg_id) WHERE value > 0),
+sums AS (SELECT p.msg_id, pr.label, sum(p.value * ln(coalesce(l.likelihood, 1e-9))) AS s
+         FROM test_pos p CROSS JOIN priors pr
+         LEFT JOIN lik l ON l.label = pr.label AND l.feature = p.feature
+         GROUP BY p.msg_id, pr.label),
+scores AS (SELECT t.msg_id, pr.label, ln(pr.prior) + coalesce(s.s, 0) AS score
+           FROM test_msgs t CROSS JOIN priors pr LEFT JOIN sums s ON s.msg_id = t.msg_id AND s.label = pr.label),
+pred AS (SELECT msg_id, arg_min(label, (-score, label)) AS prediction FROM scores GROUP BY msg_id),
+pred_test AS (SELECT t.msg_id, t.label, p.prediction FROM test_msgs t JOIN pred p USING (msg_id)),
+counts AS (SELECT count(*) FILTER (WHERE label = 'spam' AND prediction = 'spam') AS tp,
+                  count(*) FILTER (WHERE label = 'ham' AND prediction = 'spam') AS fp,
+                  count(*) FILTER (WHERE label = 'ham' AND prediction = 'ham') AS tn,
+                  count(*) FILTER (WHERE label = 'spam' AND prediction = 'ham') AS fn,
+                  count(*) FILTER (WHERE label = prediction) AS correct,
+                  count(*) AS total FROM pred_test),
+metrics AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+                      CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM counts),
+metrics2 AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
+                            ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM metrics)
+"""
+
+SMS_HASHED_TF = f"WITH {_VALID}, {_SMS_FEATURES} SELECT msg_id, feature, tf FROM tf"
+
+SMS_TFIDF_FEATURES = f"WITH {_VALID}, {_SMS_FEATURES} SELECT msg_id, feature, value FROM vals"
+
+SMS_CLASS_FEATURE_WEIGHTS = f"""WITH {_VALID}, {_SMS_FEATURES}
+SELECT label, feature, sum(value) AS weight FROM train_vals GROUP BY label, feature"""
+
+SMS_CLASS_TOTAL_WEIGHTS = f"""WITH {_VALID}, {_SMS_FEATURES}
+SELECT p.label, coalesce((SELECT sum(value) FROM train_vals v WHERE v.label = p.label), 0.0) AS total
+FROM priors p"""
+
+SMS_CLASS_FEATURE_STATS = f"""WITH {_VALID}, {_SMS_FEATURES}
+SELECT label, feature, total, CAST(n AS BIGINT) AS n FROM stats"""
+
+SMS_FEATURE_LIKELIHOODS = f"WITH {_VALID}, {_SMS_FEATURES} SELECT label, feature, likelihood FROM lik"
+
+SMS_CLASS_SCORES = f"WITH {_VALID}, {_SMS_FEATURES} SELECT msg_id, label, score FROM scores"
+
+SMS_PREDICT_TEST = f"WITH {_VALID}, {_SMS_FEATURES} SELECT msg_id, label, prediction FROM pred_test"
+
+SMS_ACCURACY = f"""WITH {_VALID}, {_SMS_FEATURES}
+SELECT CAST(correct AS BIGINT) AS correct, CAST(total AS BIGINT) AS total,
+       CASE WHEN total = 0 THEN NULL ELSE correct / total END AS accuracy FROM counts"""
+
+SMS_CONFUSION_MATRIX = f"""WITH {_VALID}, {_SMS_FEATURES},
+grid AS (SELECT a.l AS label, p.l AS prediction FROM (VALUES ('ham'), ('spam')) a(l), (VALUES ('ham'), ('spam')) p(l))
+SELECT g.label, g.prediction,
+       CAST((SELECT count(*) FROM pred_test t WHERE t.label = g.label AND t.prediction = g.prediction) AS BIGINT) AS n
+FROM grid g"""
+
+SMS_BINARY_METRICS = f"""WITH {_VALID}, {_SMS_FEATURES}
+SELECT CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(tn AS BIGINT) AS tn, CAST(fn AS BIGINT) AS fn,
+       precision, recall, f1 FROM metrics2"""
+
+SMS_PER_CLASS_ACCURACY = f"""WITH {_VALID}, {_SMS_FEATURES},
+labels AS (SELECT * FROM (VALUES ('ham'), ('spam')) v(label))
+SELECT l.label,
+       CAST((SELECT count(*) FROM pred_test t WHERE t.label = l.label) AS BIGINT) AS total,
+       CAST((SELECT count(*) FROM pred_test t WHERE t.label = l.label AND t.prediction = l.label) AS BIGINT) AS correct,
+       coalesce((SELECT count(*) FILTER (WHERE t.prediction = l.label) / nullif(count(*), 0)
+                 FROM pred_test t WHERE t.label = l.label), 0.0) AS accuracy
+FROM labels l"""
+
+SPAM_TRAIN_EVALUATE = f"""WITH {_VALID}, {_SMS_FEATURES}
+SELECT CAST((SELECT count(*) FROM train_msgs) AS BIGINT) AS n_train, CAST(total AS BIGINT) AS n_test,
+       CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(tn AS BIGINT) AS tn, CAST(fn AS BIGINT) AS fn,
+       CASE WHEN total = 0 THEN NULL ELSE correct / total END AS accuracy, precision, recall, f1
+FROM metrics2"""
+
+SPAM_MODEL_BUILD = f"""WITH {_VALID}, {_SMS_FEATURES}
+SELECT l.label, p.prior, l.feature, l.likelihood FROM lik l JOIN priors p USING (label)
+UNION ALL
+SELECT label, prior, CAST(NULL AS INTEGER), CAST(NULL AS DOUBLE) FROM priors"""
+
 def all_reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job that has one."""
     return {name.lower(): sql for name, sql in globals().items()
             if name.isupper() and not name.startswith("_") and isinstance(sql, str)}
+
+
+SMS_PREDICT_ALL = f"""WITH {_VALID}, {_SMS_FEATURES},
+all_tf AS (SELECT msg_id, feature, CAST(count(*) AS DOUBLE) AS tf FROM all_tok_rows JOIN buckets USING (t)
+           GROUP BY msg_id, feature),
+all_pos AS (SELECT msg_id, feature, tf * ln((m + 1.0) / (coalesce(df, 0) + 1.0)) AS value
+            FROM all_tf LEFT JOIN bucket_df USING (feature), n_msgs),
+all_sums AS (SELECT p.msg_id, pr.label, sum(p.value * ln(coalesce(l.likelihood, 1e-9))) AS s
+             FROM (SELECT * FROM all_pos WHERE value > 0) p CROSS JOIN priors pr
+             LEFT JOIN lik l ON l.label = pr.label AND l.feature = p.feature
+             GROUP BY p.msg_id, pr.label),
+all_scores AS (SELECT c.msg_id, pr.label, ln(pr.prior) + coalesce(s.s, 0) AS score
+               FROM scorable c CROSS JOIN priors pr
+               LEFT JOIN all_sums s ON s.msg_id = c.msg_id AND s.label = pr.label)
+SELECT msg_id, arg_min(label, (-score, label)) AS prediction,
+       max(score) FILTER (WHERE label = 'ham') AS ham_score,
+       max(score) FILTER (WHERE label = 'spam') AS spam_score
+FROM all_scores GROUP BY msg_id"""
+
+SMS_SCORE_STREAM = SMS_PREDICT_ALL
\ No newline at end of file
