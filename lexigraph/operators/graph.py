@@ -7,9 +7,14 @@ edge and one-way links stay one-way. Counts are therefore counts of directed
 paths ``user -> via -> candidate``, which equal mutual friends on a symmetric
 graph without repeats.
 
-Skew: popular users sit on many lists. Their paths are produced by one join
-key, which adaptive execution splits across tasks (skew join), and counts are
-combined map-side before any shuffle. Nothing caps a user's degree.
+Skew: a popular user sits on many lists and has a long list of their own, so
+the paths through them (in-degree x out-degree) would all be produced under one
+join key, in one task; adaptive execution cannot see this, as it splits join
+partitions by input size, not output. The path joins therefore salt such
+friends: the fan-in and fan-out of every friend are counted, a friend whose
+paths exceed ``paths_per_task`` is split into that many salt buckets by a hash
+of the user, and only that friend's own list is repeated once per bucket.
+Counts are combined map-side before any shuffle. Nothing caps a user's degree.
 """
 
 from __future__ import annotations
@@ -83,7 +88,41 @@ def edge_multiplicity(e: DataFrame) -> DataFrame:
     return e.groupBy("user_id", "friend_id").agg(F.count(F.lit(1)).alias("m"))
 
 
-def two_hop(e: DataFrame, users: DataFrame | None = None) -> DataFrame:
+#: Largest number of friend-of-friend paths one join task produces through a
+#: single friend before that friend is split into salt buckets.
+PATHS_PER_TASK = 20_000_000
+
+
+def salted_path_join(first: DataFrame, second: DataFrame,
+                     paths_per_task: int = PATHS_PER_TASK) -> DataFrame:
+    """Join ``first`` (``user_id, via_id, ...``) with ``second`` (``via_id, ...``) on ``via_id``.
+
+    A via with ``n_in`` rows in ``first`` and ``n_out`` in ``second`` yields
+    ``n_in * n_out`` rows. Vias yielding more than ``paths_per_task`` are split
+    into ``ceil(n_in * n_out / paths_per_task)`` buckets: their ``first`` rows
+    go to one bucket by a hash of the user, their ``second`` rows to every
+    bucket, so each task yields about ``paths_per_task`` rows for them. Other
+    vias join as usual. The table of split vias is small (a via needs more
+    than ``sqrt(paths_per_task)`` rows on one side to be split) and the
+    optimizer broadcasts it when its runtime size allows.
+    """
+    sides = (first.select("via_id", F.lit(1).alias("_i"), F.lit(0).alias("_o"))
+             .unionByName(second.select("via_id", F.lit(0).alias("_i"), F.lit(1).alias("_o"))))
+    fans = sides.groupBy("via_id").agg(F.sum("_i").alias("_in"), F.sum("_o").alias("_out"))
+    n_split = F.ceil(F.col("_in").cast("double") * F.col("_out") / F.lit(float(paths_per_task)))
+    splits = fans.select("via_id", n_split.cast("int").alias("_n")).where(F.col("_n") > 1)
+    left = first.join(splits, "via_id", "left").select(
+        *first.columns,
+        F.when(F.col("_n").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("user_id"), F.col("_n"))).cast("int").alias("_salt"))
+    right = second.join(splits, "via_id", "left").select(
+        *second.columns,
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n"), F.lit(1)) - 1)).alias("_salt"))
+    return left.join(right, ["via_id", "_salt"]).drop("_salt")
+
+
+def two_hop(e: DataFrame, users: DataFrame | None = None,
+            paths_per_task: int = PATHS_PER_TASK) -> DataFrame:
     """``(user_id, via_id, candidate_id)``: one row per path, multiplicities kept.
 
     ``users`` (a one-column ``user_id`` table) restricts the first hop, so that
@@ -94,10 +133,12 @@ def two_hop(e: DataFrame, users: DataFrame | None = None) -> DataFrame:
     if users is not None:
         first = first.join(users.select("user_id"), "user_id", "left_semi")
     second = e.select(F.col("user_id").alias("via_id"), F.col("friend_id").alias("candidate_id"))
-    return first.join(second, "via_id").select("user_id", "via_id", "candidate_id")
+    paths = salted_path_join(first, second, paths_per_task)
+    return paths.select("user_id", "via_id", "candidate_id")
 
 
-def mutual_counts(e: DataFrame, users: DataFrame | None = None) -> DataFrame:
+def mutual_counts(e: DataFrame, users: DataFrame | None = None,
+                  paths_per_task: int = PATHS_PER_TASK) -> DataFrame:
     """``(user_id, candidate_id, mutual)``: number of paths per pair, before exclusions.
 
     Repeated edges are first collapsed into multiplicities, so the join sees
@@ -109,7 +150,7 @@ def mutual_counts(e: DataFrame, users: DataFrame | None = None) -> DataFrame:
         first = first.join(users.select("user_id"), "user_id", "left_semi")
     second = em.select(F.col("user_id").alias("via_id"), F.col("friend_id").alias("candidate_id"),
                        F.col("m").alias("m2"))
-    paths = first.join(second, "via_id")
+    paths = salted_path_join(first, second, paths_per_task)
     return paths.groupBy("user_id", "candidate_id").agg(
         F.sum(F.col("m1") * F.col("m2")).alias("mutual"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lexigraph.functions.text import StopWords
@@ -106,3 +108,23 @@ def test_vocabulary_size_within_two_percent(spark, data_dir):
     for r in N.vocabulary_size(lines, stops).collect():
         assert r.n_lines == want_lines[r.book_id]
         assert abs(r.distinct_terms - want.get(r.book_id, 0)) <= 0.02 * max(1, want.get(r.book_id, 0))
+
+
+@pytest.mark.parametrize("paths_per_task", [1, 7, 10**9])
+def test_salted_paths_equal_plain_join(spark, paths_per_task):
+    rng = random.Random(2)
+    # Made-up lists: two popular users (1 and 2) on most lists, with long lists of their own.
+    lines = [(u, ",".join(str(x) for x in [1, 2] + [rng.randint(3, 40) for _ in range(3)])) for u in range(3, 41)]
+    lines += [(1, ",".join(str(x) for x in range(3, 41))), (2, ",".join(str(x) for x in range(3, 30))),
+              (1, "5,5")]
+    e = G.edges(spark.createDataFrame(lines, "user_id bigint, friends string"))
+    plain_first = e.select("user_id", F.col("friend_id").alias("via_id"))
+    plain_second = e.select(F.col("user_id").alias("via_id"), F.col("friend_id").alias("candidate_id"))
+    plain = sorted(tuple(r) for r in plain_first.join(plain_second, "via_id")
+                   .select("user_id", "via_id", "candidate_id").collect())
+    salted = sorted(tuple(r) for r in G.two_hop(e, paths_per_task=paths_per_task).collect())
+    assert salted == plain
+    counts = collections.Counter((u, c) for u, _, c in plain)
+    got = {(r.user_id, r.candidate_id): r.mutual
+           for r in G.mutual_counts(e, paths_per_task=paths_per_task).collect()}
+    assert got == dict(counts)
