@@ -480,4 +480,34 @@ SELECT msg_id, arg_min(label, (-score, label)) AS prediction,
        max(score) FILTER (WHERE label = 'spam') AS spam_score
 FROM all_scores GROUP BY msg_id"""
 
-SMS_SCORE_STREAM = SMS_PREDICT_ALL
\ No newline at end of file
+SMS_SCORE_STREAM = SMS_PREDICT_ALL
+
+SPAM_CROSS_VALIDATION = f"""WITH {_VALID}, {_SMS_FEATURES},
+folds AS (SELECT msg_id, label,
+                 CAST(('0x' || substr(md5('567:' || CAST(msg_id AS VARCHAR)), 1, 8)) AS BIGINT) % 5 AS fold
+          FROM valid),
+cv_train AS (SELECT f.msg_id, f.label, k.k AS model FROM folds f, range(5) k(k) WHERE f.fold <> k.k),
+cv_priors AS (SELECT model, label, count(*) / sum(count(*)) OVER (PARTITION BY model) AS prior
+              FROM cv_train GROUP BY model, label),
+cv_lik AS (SELECT t.model, t.label, v.feature, sum(v.value) / count(*) AS likelihood
+           FROM cv_train t JOIN vals v USING (msg_id) WHERE v.value > 0 GROUP BY t.model, t.label, v.feature),
+cv_sums AS (SELECT f.msg_id, pr.label, sum(v.value * ln(coalesce(l.likelihood, 1e-9))) AS s
+            FROM folds f JOIN vals v USING (msg_id) JOIN cv_priors pr ON pr.model = f.fold
+            LEFT JOIN cv_lik l ON l.model = f.fold AND l.label = pr.label AND l.feature = v.feature
+            WHERE v.value > 0 GROUP BY f.msg_id, pr.label),
+cv_scores AS (SELECT f.msg_id, f.fold, f.label AS actual, pr.label, ln(pr.prior) + coalesce(s.s, 0) AS score
+              FROM folds f JOIN cv_priors pr ON pr.model = f.fold
+              LEFT JOIN cv_sums s ON s.msg_id = f.msg_id AND s.label = pr.label),
+cv_pred AS (SELECT msg_id, fold, any_value(actual) AS label, arg_min(label, (-score, label)) AS prediction
+            FROM cv_scores GROUP BY msg_id, fold),
+cv_counts AS (SELECT fold, count(*) AS n_test, count(*) FILTER (WHERE label = prediction) AS correct,
+                     count(*) FILTER (WHERE label = 'spam' AND prediction = 'spam') AS tp,
+                     count(*) FILTER (WHERE label = 'ham' AND prediction = 'spam') AS fp,
+                     count(*) FILTER (WHERE label = 'spam' AND prediction = 'ham') AS fn
+              FROM cv_pred GROUP BY fold),
+cv_m AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+                   CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM cv_counts)
+SELECT CAST(fold AS INTEGER) AS fold, CAST(n_test AS BIGINT) AS n_test, correct / n_test AS accuracy,
+       precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM cv_m"""
\ No newline at end of file
