@@ -44,11 +44,13 @@ def _brute_top_k(rows, k):
     return sorted(out)
 
 
+@pytest.mark.parametrize("dense_share", [0.0, 0.3, 2.0])
 @pytest.mark.parametrize("rows_per_block", [10_000, 40, 7])
-def test_top_k_matches_brute_force(spark, rows_per_block):
+def test_top_k_matches_brute_force(spark, rows_per_block, dense_share):
     rows = _random_vectors(3)
     df = spark.createDataFrame(rows, "id bigint, feature string, weight double")
-    got = SIM.top_k_similar(df, "id", "feature", "weight", k=4, rows_per_block=rows_per_block)
+    got = SIM.top_k_similar(df, "id", "feature", "weight", k=4, rows_per_block=rows_per_block,
+                            dense_share=dense_share)
     got_rows = sorted((r.id, r.rank, r.other_id, round(r.score, 9)) for r in got.collect())
     assert got_rows == _brute_top_k(rows, 4)
 
@@ -70,15 +72,16 @@ def _brute_jaccard(sets, threshold):
     return out
 
 
+@pytest.mark.parametrize("dense_share", [0.0, 2.0])
 @pytest.mark.parametrize("rows_per_block", [10_000, 9])
-def test_jaccard_pairs_match_brute_force(spark, rows_per_block):
+def test_jaccard_pairs_match_brute_force(spark, rows_per_block, dense_share):
     rng = random.Random(11)
     sets = {i: set(rng.sample(range(12), rng.randint(1, 5))) for i in range(1, 40)}
     sets[40] = set(sets[1])
     rows = [(i, f, len(s)) for i, s in sets.items() for f in s]
     df = spark.createDataFrame(rows, "id bigint, feature bigint, size bigint")
     got = SIM.similar_pairs(df, "id", "feature", "size", threshold=0.5,
-                            rows_per_block=rows_per_block)
+                            rows_per_block=rows_per_block, dense_share=dense_share)
     got_rows = sorted((r.id, r.other_id, round(r.score, 9)) for r in got.collect())
     assert got_rows == _brute_jaccard(sets, 0.5)
 
