@@ -100,14 +100,20 @@ def entity_mentions(line: Column, stops: StopWords) -> Column:
     return F.filter(stripped, lambda e: e.isNotNull())
 
 
-def word_shingles(text: Column, n: int = 3) -> Column:
-    """64-bit hashes of the runs of ``n`` consecutive words of ``text``.
+def shingle_words(text: Column) -> Column:
+    """The words shingles are made of: lowercased maximal runs of letters,
+    digits and underscores, stop words included."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_RUN), 0)
 
-    Words are the lowercased maximal runs of letters, digits and underscores,
-    stop words included. A text of fewer than ``n`` words gives one shingle of
-    all its words, and a text without words gives an empty array.
+
+def word_shingles(words: Column, n: int = 3) -> Column:
+    """64-bit hashes of the runs of ``n`` consecutive entries of ``words``.
+
+    An array of fewer than ``n`` words gives one shingle of all its words, and
+    an empty array gives none. ``words`` should be a column computed in an
+    earlier projection (see :func:`shingle_words`): it is read inside a lambda,
+    so an expression in its place would be evaluated again for every shingle.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD_RUN), 0)
     count = F.when(F.size(words) >= n, F.size(words) - n + 1).otherwise(F.least(F.size(words), F.lit(1)))
     shingles = F.transform(F.sequence(F.lit(1), count),
                            lambda i: F.xxhash64(F.array_join(F.slice(words, i, n), " ")))

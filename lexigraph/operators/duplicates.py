@@ -27,10 +27,15 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str, text_col: str) -> DataF
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3) -> DataFrame:
-    """``(id, feature)``: the distinct word shingles of each id, over all its rows."""
-    from lexigraph.functions.text import word_shingles
+    """``(id, feature)``: the distinct word shingles of each id, over all its rows.
 
-    return unnest(docs, [id_col], word_shingles(F.col(text_col), shingle), "feature").distinct()
+    The text is split into words in a projection of its own, so the shingle
+    lambda reads the stored words and the tokenizer runs once per row.
+    """
+    from lexigraph.functions.text import shingle_words, word_shingles
+
+    words = docs.select(id_col, shingle_words(F.col(text_col)).alias("_words"))
+    return unnest(words, [id_col], word_shingles(F.col("_words"), shingle), "feature").distinct()
 
 
 def _set_signature(sets: DataFrame, id_col: str) -> DataFrame:
