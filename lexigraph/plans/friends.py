@@ -26,23 +26,28 @@ def friend_lists_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def friend_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(user_id, friend_id)``: one directed edge per listed friend, repeats kept."""
     return _edges(spark, base_dir)
 
 
 def friend_two_hop_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(user_id, via_id, candidate_id)``: every friend-of-friend path."""
     return G.two_hop(_edges(spark, base_dir))
 
 
 def friend_mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(user_id, candidate_id, mutual)``: paths per pair, before exclusions."""
     return G.mutual_counts(_edges(spark, base_dir))
 
 
 def friend_candidates_excluded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(user_id, candidate_id, mutual)``: path counts without the user and known friends."""
     e = _edges(spark, base_dir)
     return G.exclude_known(G.mutual_counts(e), e)
 
 
 def friend_ranked_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(user_id, candidates)``: each user's remaining candidates, by mutual count then id."""
     e = _edges(spark, base_dir)
     counts = G.mutual_counts(e)
     return G.ranked_lists(counts, G.exclude_known(counts, e))
@@ -56,6 +61,7 @@ def friend_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def friend_sample_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(user_id)``: ten users with a friend-of-friend path, drawn by a seeded hash."""
     return G.sample_users(_edges(spark, base_dir), 10, seed=567)
 
 
@@ -68,17 +74,20 @@ def friend_recommendations_sampled(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def friend_one_way_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(user_id, friend_id, has_line)``: listed links that the friend does not list back."""
     lines = _lines(spark, base_dir)
     return G.one_way_links(G.edges(lines), lines)
 
 
 def friend_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(node_id, component_id)``: connected components, links taken as undirected."""
     lines = _lines(spark, base_dir)
     e = G.edges(lines)
     return G.connected_components(e, G.graph_nodes(lines, e))
 
 
 def friend_hop_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(source_id, node_id, hops)``: shortest hop counts, up to three, from the popular users."""
     return G.hop_distances(_edges(spark, base_dir), G.DEFAULT_SOURCES, max_hops=3)
 
 

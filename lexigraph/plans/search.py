@@ -25,6 +25,7 @@ def _plots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def plot_index(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Tokens, term counts, idf and postings of the plot corpus (rows with text)."""
     return S.build_index(_plots(spark, base_dir), "movie_id", "summary", _stops(spark, base_dir))
 
 
@@ -38,22 +39,27 @@ def plot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def plot_corpus_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(n_docs)``: plot rows with text, the ``N`` of the index."""
     return S.corpus_size(S.corpus_rows(read_table(spark, base_dir, "movie_plots"), "summary"))
 
 
 def plot_search_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(movie_id, tokens)``: search tokens of every plot row, in text order."""
     return plot_index(spark, base_dir)["tokens"]
 
 
 def plot_term_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(movie_id, term, tf)``: raw term counts, rows of one id added up."""
     return plot_index(spark, base_dir)["tf"].select("movie_id", "term", "tf")
 
 
 def plot_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(term, df)``: distinct movies holding each term."""
     return plot_index(spark, base_dir)["idf"].select("term", "df")
 
 
 def plot_idf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(term, df, idf)`` with ``idf = ln(N / df)``."""
     return plot_index(spark, base_dir)["idf"].select("term", "df", "idf")
 
 
@@ -64,18 +70,22 @@ def plot_tfidf_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def plot_document_norms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(movie_id, n_terms, norm)``: distinct terms and L2 norm of each plot vector."""
     return S.document_norms(plot_index(spark, base_dir)["postings"], "movie_id")
 
 
 def plot_top_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(movie_id, rank, term, weight)``: the five heaviest terms of each plot (keywords)."""
     return S.top_terms(plot_index(spark, base_dir)["postings"], "movie_id", k=5)
 
 
 def latest_movie_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(movie_id, title)``: the title on the latest metadata line of each movie."""
     return S.latest_titles(read_table(spark, base_dir, "movie_meta"))
 
 
 def query_list_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(query_id, kind, query)``: lines 1-5 are single-term and the last five multi-term queries."""
     return S.query_kinds(read_table(spark, base_dir, "search_queries"))
 
 
@@ -106,12 +116,14 @@ def single_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def multi_term_query_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(query_id, term, count, weight)``: multi-term query vectors, case kept, weighted by corpus idf."""
     index = plot_index(spark, base_dir)
     return S.query_vectors(_queries_of_kind(spark, base_dir, "multi"), index["idf"],
                            _stops(spark, base_dir))
 
 
 def multi_term_cosine_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(query_id, movie_id, score)``: cosine of each multi-term query with every plot sharing a weighted term."""
     index = plot_index(spark, base_dir)
     qvec = S.query_vectors(_queries_of_kind(spark, base_dir, "multi"), index["idf"],
                            _stops(spark, base_dir))

@@ -88,58 +88,71 @@ def sms_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sms_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(msg_id, status, delay_s)``: messages sent long before arrival or with a bad clock."""
     return write_table(M.late_arrivals(read_table(spark, base_dir, "sms_messages")), "sms_late_quarantine")
 
 
 def sender_spam_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(sender, n, n_spam, share)``: valid messages and spam share per sender."""
     return M.sender_spam_share(read_table(spark, base_dir, "sms_messages"))
 
 
 def sms_message_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(msg_id, label, tokens)``: classifier tokens of every valid message."""
     msgs = C.labelled_messages(_sms(spark, base_dir))
     return C.tokens(msgs, _stops(spark, base_dir), keep=["label"])
 
 
 def sms_hashed_tf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(msg_id, feature, tf)``: token counts in 100,000 MurmurHash3 buckets."""
     return SpamRun(spark, base_dir).tf.select("msg_id", "feature", "tf")
 
 
 def sms_tfidf_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(msg_id, feature, value)``: smoothed TF-IDF values, idf fitted on all valid messages."""
     return SpamRun(spark, base_dir).values
 
 
 def sms_train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(msg_id, label, split)``: the seeded 80/20 split."""
     msgs = C.assign_split(C.labelled_messages(read_table(spark, base_dir, "sms_messages")))
     return msgs.select("msg_id", "label", "split")
 
 
 def sms_class_priors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(label, n, prior)``: each label's share of the training messages."""
     msgs = C.assign_split(C.labelled_messages(read_table(spark, base_dir, "sms_messages")))
     return C.class_priors(msgs.where(F.col("split") == "train"))
 
 
 def sms_class_feature_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(label, feature, weight)``: summed values per label and bucket in training."""
     return C.class_feature_weights(SpamRun(spark, base_dir).train_values)
 
 
 def sms_class_total_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(label, total)``: total value per label in training."""
     run = SpamRun(spark, base_dir)
     return C.class_total_weights(run.priors, C.class_feature_weights(run.train_values))
 
 
 def sms_class_feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(label, feature, total, n)``: sum and count of positive training values."""
     return SpamRun(spark, base_dir).stats
 
 
 def sms_feature_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(label, feature, likelihood)``: mean positive training value, the model's table."""
     return SpamRun(spark, base_dir).likelihoods
 
 
 def sms_class_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(msg_id, label, score)``: every test message scored under every label."""
     return SpamRun(spark, base_dir).test_scores()
 
 
 def sms_predict_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(msg_id, label, prediction)``: predicted label of every test message."""
     return SpamRun(spark, base_dir).test_predictions()
 
 
@@ -148,18 +161,22 @@ def _stored_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sms_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(correct, total, accuracy)`` over the test messages."""
     return E.accuracy(_stored_predictions(spark, base_dir))
 
 
 def sms_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(label, prediction, n)``: all four cells, absent ones as 0."""
     return E.confusion_matrix(_stored_predictions(spark, base_dir))
 
 
 def sms_binary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(tp, fp, tn, fn, precision, recall, f1)`` with spam as the positive class."""
     return E.binary_metrics(_stored_predictions(spark, base_dir))
 
 
 def sms_per_class_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(label, total, correct, accuracy)``: per-class recall."""
     return E.per_class_accuracy(_stored_predictions(spark, base_dir))
 
 
