@@ -32,9 +32,9 @@ def store_root(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    checkpoint_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if checkpoint_dir.isDefined():
-        return checkpoint_dir.get().rstrip("/")
+    checkpoint_dir = spark.sparkContext.getCheckpointDir()
+    if checkpoint_dir:
+        return checkpoint_dir.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
@@ -71,7 +71,7 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     written table otherwise; both survive the loss of executors.
     """
     spark = df.sparkSession
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return write_table(df, name)
 
