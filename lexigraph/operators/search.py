@@ -75,6 +75,22 @@ def build_index(docs: DataFrame, id_col: str, text_col: str, stops: StopWords) -
             "postings": postings(tf, idf)}
 
 
+def postings_for_terms(tokens: DataFrame, id_col: str, terms: DataFrame, n_docs: Column) -> DataFrame:
+    """``(id, term, tf, idf, weight)`` for the terms listed in ``terms`` only.
+
+    The same values as the full postings of those terms: ``tf`` counts a term
+    in a document, ``df`` counts the documents holding it and ``n_docs`` is the
+    corpus size. The tokens are cut to the wanted terms right after unnesting
+    (a semi-join the optimizer broadcasts when the term list is small), so only
+    the rows of those terms are shuffled, not the whole vocabulary.
+    """
+    exploded = unnest(tokens, [id_col], F.col("tokens"), "term")
+    wanted = exploded.join(terms.select("term").distinct(), "term", "left_semi")
+    tf = wanted.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    idf = inverse_document_frequency(document_frequency(tf), n_docs)
+    return postings(tf, idf)
+
+
 def document_norms(post: DataFrame, id_col: str) -> DataFrame:
     """``(id, n_terms, norm)``: distinct terms and the L2 norm over all of them."""
     return post.groupBy(id_col).agg(

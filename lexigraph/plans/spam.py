@@ -254,10 +254,18 @@ def spam_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) ->
 
 
 def sms_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top ten messages by TF-IDF weight for each single-term query."""
+    """``(query_id, rank, msg_id, score)``: top ten messages by TF-IDF weight for
+    each single-term query.
+
+    Only the postings of the query terms are built: the archive is tokenized,
+    cut to the lowercased query terms, and weighted with the archive size and
+    the document frequency of those terms.
+    """
     sms = _sms(spark, base_dir)
     docs = S.corpus_rows(sms, "text").dropDuplicates(["msg_id"]).select("msg_id", "text")
-    index = S.build_index(docs, "msg_id", "text", _stops(spark, base_dir))
     kinds = S.query_kinds(read_table(spark, base_dir, "search_queries"))
     single = kinds.where(F.col("kind") == "single").select("query_id", "query")
-    return S.single_term_search(index["postings"], single, "msg_id")
+    tokens = S.tokenize(docs, "msg_id", "text", _stops(spark, base_dir))
+    terms = single.select(F.lower("query").alias("term"))
+    post = S.postings_for_terms(tokens, "msg_id", terms, S.corpus_size(docs).scalar())
+    return S.single_term_search(post, single, "msg_id")
