@@ -43,19 +43,23 @@ class SpamRun:
         sms = _sms(spark, base_dir)
         self.sms = sms
         self.stops = _stops(spark, base_dir)
-        messages = C.assign_split(C.labelled_messages(sms)).select("msg_id", "label", "split", "text")
-        if materialize:
-            messages = write_table(messages, "spam_messages")
-        self.messages = messages
-        feats = C.featurize(messages, self.stops, keep=["label", "split"])
+        with_text = C.assign_split(C.labelled_messages(sms)).select("msg_id", "label", "split", "text")
+        messages = with_text.select("msg_id", "label", "split")
+        feats = C.featurize(with_text, self.stops, keep=["label", "split"])
         self.tokens = feats["tokens"]
         self.tf = feats["tf"]
         self.idf = feats["idf"]
         self.n_messages = feats["n_messages"]
         labelled_values = feats["values"]
         if materialize:
-            self.idf = write_table(self.idf, "spam_idf_fit")
+            # Term counts are written first, so messages are tokenized and
+            # hashed once; the idf and the values are derived from them.
+            messages = write_table(messages, "spam_messages")
+            self.n_messages = messages.agg(F.count(F.lit(1))).scalar()
+            self.tf = write_table(self.tf, "spam_term_counts")
+            self.idf = write_table(C.fit_idf(self.tf, self.n_messages), "spam_idf_fit")
             labelled_values = write_table(C.tfidf(self.tf, self.idf), "spam_values")
+        self.messages = messages
         #: ``(msg_id, label, split, feature, value)``
         self.labelled_values = labelled_values
         self.values = labelled_values.select("msg_id", "feature", "value")
