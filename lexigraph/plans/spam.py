@@ -225,8 +225,11 @@ def sms_predict_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every message with usable text, labelled or not, with the trained model."""
     run = SpamRun(spark, base_dir, materialize=True)
     everyone = C.scorable_messages(run.sms)
-    tf = C.hashed_tf(C.tokens(everyone, run.stops))
-    values = C.tfidf(tf, run.idf, run.n_messages)
+    # Labelled messages already have stored values (tokens depend on the text
+    # only); just the messages without a valid label are tokenized here.
+    rest = everyone.join(run.messages.select("msg_id"), "msg_id", "left_anti")
+    rest_values = C.tfidf(C.hashed_tf(C.tokens(rest, run.stops)), run.idf, run.n_messages)
+    values = run.values.unionByName(rest_values)
     scores = C.class_scores(everyone.select("msg_id"), values, run.priors, run.likelihoods)
     pred = C.predict(scores)
     return pred.join(C.pivot_scores(scores), "msg_id").select("msg_id", "prediction", "ham_score",
