@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.arrays import unnest
@@ -52,6 +52,43 @@ def _set_signature(sets: DataFrame, id_col: str) -> DataFrame:
         F.sum(F.pmod(F.xxhash64("feature"), mask)).alias("s2"))
 
 
+def jaccard_pairs(sets: DataFrame, id_col: str, threshold: float) -> DataFrame:
+    """``(<id>, other_id, similarity)``, smaller id first: every pair of sets whose
+    Jaccard similarity, rounded to nine decimals, is at least ``threshold``.
+
+    Exact, by prefix filtering (Chaudhuri, Ganti and Kaushik, "A Primitive
+    Operator for Similarity Joins in Data Cleaning", 2006). Features are put in
+    one global order, rarest first. If ``J(A, B) >= t`` then ``|A & B| >= t |A|``,
+    so A and B share a feature among the first ``|A| - ceil(t |A|) + 1`` of each
+    set. Candidate pairs come from joining these short prefixes, which hold the
+    rarest features, and are kept only when their sizes allow the threshold;
+    each candidate is then verified with an exact intersection count. No pair
+    is formed on a set's common features, so the work follows the candidates
+    rather than the square of the number of sets.
+    """
+    slack = threshold - 1e-9  # a slightly longer prefix; the final test is exact
+    sizes = sets.groupBy(id_col).agg(F.count(F.lit(1)).alias("_size"))
+    freq = sets.groupBy("feature").agg(F.count(F.lit(1)).alias("_df"))
+    order = Window.partitionBy(id_col).orderBy("_df", "feature")
+    prefix_len = F.col("_size") - F.ceil(F.col("_size") * F.lit(slack)) + 1
+    prefixes = (sets.join(freq, "feature").join(sizes, id_col)
+                .withColumn("_r", F.row_number().over(order))
+                .where(F.col("_r") <= prefix_len)
+                .select(id_col, "feature", "_size"))
+    a = prefixes.select(F.col(id_col).alias("_a"), "feature", F.col("_size").alias("_sa"))
+    b = prefixes.select(F.col(id_col).alias("_b"), "feature", F.col("_size").alias("_sb"))
+    fits = ((F.col("_a") < F.col("_b"))
+            & (F.col("_sb") >= F.col("_sa") * F.lit(slack))
+            & (F.col("_sa") >= F.col("_sb") * F.lit(slack)))
+    candidates = a.join(b, "feature").where(fits).select("_a", "_b", "_sa", "_sb").distinct()
+    left = candidates.join(sets.select(F.col(id_col).alias("_a"), "feature"), "_a")
+    shared = left.join(sets.select(F.col(id_col).alias("_b"), "feature"), ["_b", "feature"])
+    inter = shared.groupBy("_a", "_b", "_sa", "_sb").agg(F.count(F.lit(1)).alias("_i"))
+    similarity = F.col("_i") / (F.col("_sa") + F.col("_sb") - F.col("_i"))
+    return (inter.select(F.col("_a").alias(id_col), F.col("_b").alias("other_id"), similarity.alias("similarity"))
+            .where(F.round("similarity", 9) >= F.lit(threshold)))
+
+
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
                          shingle: int = 3) -> DataFrame:
     """``(<id>, other_id, similarity)``: near copies by Jaccard similarity of word shingles.
@@ -62,19 +99,15 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     smallest id at similarity 1. This keeps a class of very many copies linear
     in size rather than quadratic. Between the smallest ids of different
     classes, every pair with Jaccard similarity at least ``threshold`` is found
-    by the blocked all-pairs search of :mod:`lexigraph.operators.similarity`.
-    Each pair appears once, with the smaller id first.
+    exactly by :func:`jaccard_pairs`. Each pair appears once, with the smaller
+    id first.
     """
-    from lexigraph.operators.similarity import similar_pairs
-
     sets = shingle_sets(docs, id_col, text_col, shingle)
     sig = _set_signature(sets, id_col)
     classes = sig.groupBy("size", "s1", "s2").agg(F.min(id_col).alias("_rep"))
     members = sig.join(classes, ["size", "s1", "s2"])
     stars = members.where(F.col(id_col) != F.col("_rep")).select(
         F.col("_rep").alias(id_col), F.col(id_col).alias("other_id"), F.lit(1.0).alias("similarity"))
-    reps = members.where(F.col(id_col) == F.col("_rep")).select(id_col, "size")
-    vectors = sets.join(reps, id_col)
-    pairs = similar_pairs(vectors, id_col, "feature", "size", threshold=threshold, measure="jaccard")
-    found = pairs.select(F.col("id").alias(id_col), "other_id", F.col("score").alias("similarity"))
+    reps = members.where(F.col(id_col) == F.col("_rep")).select(id_col)
+    found = jaccard_pairs(sets.join(reps, id_col, "left_semi"), id_col, threshold)
     return stars.unionByName(found)

@@ -103,3 +103,17 @@ def test_near_duplicate_pairs(spark):
     docs = spark.createDataFrame(rows, "movie_id bigint, summary string")
     got = sorted(tuple(r) for r in near_duplicate_pairs(docs, "movie_id", "summary", 0.8).collect())
     assert got == [(1, 2, 1.0), (1, 3, 1.0), (1, 4, pytest.approx(11 / 13))]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
+def test_prefix_filtered_jaccard_matches_brute_force(spark, threshold):
+    from lexigraph.operators.duplicates import jaccard_pairs
+
+    rng = random.Random(7)
+    sets = {i: set(rng.sample(range(15), rng.randint(1, 8))) for i in range(1, 60)}
+    sets[60] = set(sets[2])                 # an identical set
+    sets[61] = set(sets[3]) | {100}         # a near copy
+    rows = [(i, f) for i, s in sets.items() for f in s]
+    df = spark.createDataFrame(rows, "id bigint, feature bigint")
+    got = sorted((r.id, r.other_id, round(r.similarity, 9)) for r in jaccard_pairs(df, "id", threshold).collect())
+    assert got == _brute_jaccard(sets, threshold)
