@@ -46,10 +46,11 @@ def _set_signature(sets: DataFrame, id_col: str) -> DataFrame:
     set is ever gathered into one array.
     """
     mask = F.lit(1 << 40)
+    # Summed as decimals, so that no set is too large for an exact sum.
     return sets.groupBy(id_col).agg(
         F.count(F.lit(1)).alias("size"),
-        F.sum(F.pmod(F.col("feature"), mask)).alias("s1"),
-        F.sum(F.pmod(F.xxhash64("feature"), mask)).alias("s2"))
+        F.sum(F.pmod(F.col("feature"), mask).cast("decimal(20,0)")).alias("s1"),
+        F.sum(F.pmod(F.xxhash64("feature"), mask).cast("decimal(20,0)")).alias("s2"))
 
 
 def jaccard_pairs(sets: DataFrame, id_col: str, threshold: float) -> DataFrame:

@@ -223,7 +223,10 @@ def one_way_links(e: DataFrame, lines: DataFrame) -> DataFrame:
 # -- connected components -----------------------------------------------------
 
 def _checksum(df: DataFrame) -> tuple[int, int]:
-    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("src", "dst") % (1 << 40)), F.lit(0))).first()
+    # Residues are summed as decimals: a bigint sum of many 40-bit values could
+    # overflow, which raises an error under ANSI arithmetic.
+    residue = F.pmod(F.xxhash64("src", "dst"), F.lit(1 << 40)).cast("decimal(20,0)")
+    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(residue), F.lit(0))).first()
     return int(row[0]), int(row[1])
 
 
