@@ -11,9 +11,9 @@ Skew: a popular user sits on many lists and has a long list of their own, so
 the paths through them (in-degree x out-degree) would all be produced under one
 join key, in one task; adaptive execution cannot see this, as it splits join
 partitions by input size, not output. The path joins therefore salt such
-friends: the fan-in and fan-out of every friend are counted, a friend whose
-paths exceed ``paths_per_task`` is split into that many salt buckets by a hash
-of the user, and only that friend's own list is repeated once per bucket.
+friends: the fan-in and fan-out of every friend are counted, and a friend
+whose paths exceed ``paths_per_task`` is split over a grid of join tasks (see
+:func:`salted_path_join`).
 Counts are combined map-side before any shuffle. Nothing caps a user's degree.
 """
 
@@ -98,27 +98,44 @@ def salted_path_join(first: DataFrame, second: DataFrame,
     """Join ``first`` (``user_id, via_id, ...``) with ``second`` (``via_id, ...``) on ``via_id``.
 
     A via with ``n_in`` rows in ``first`` and ``n_out`` in ``second`` yields
-    ``n_in * n_out`` rows. Vias yielding more than ``paths_per_task`` are split
-    into ``ceil(n_in * n_out / paths_per_task)`` buckets: their ``first`` rows
-    go to one bucket by a hash of the user, their ``second`` rows to every
-    bucket, so each task yields about ``paths_per_task`` rows for them. Other
-    vias join as usual. The table of split vias is small (a via needs more
-    than ``sqrt(paths_per_task)`` rows on one side to be split) and the
-    optimizer broadcasts it when its runtime size allows.
+    ``n_in * n_out`` rows. A via yielding more than ``paths_per_task`` is split
+    into a grid of ``g_in x g_out >= n_in * n_out / paths_per_task`` cells: each
+    ``first`` row goes to one grid row by a hash of the row and is copied along
+    it, each ``second`` row goes to one grid column and is copied down it, so
+    every pair meets in exactly one cell and each cell yields about
+    ``paths_per_task`` rows. The grid's shape minimises the copies
+    (``n_in * g_out + n_out * g_in``), which stay far below the rows the via
+    yields. Other vias join as usual. The table of split vias is small (a via
+    needs more than ``sqrt(paths_per_task)`` rows on one side to be split) and
+    the optimizer broadcasts it when its runtime size allows.
     """
     sides = (first.select("via_id", F.lit(1).alias("_i"), F.lit(0).alias("_o"))
              .unionByName(second.select("via_id", F.lit(0).alias("_i"), F.lit(1).alias("_o"))))
     fans = sides.groupBy("via_id").agg(F.sum("_i").alias("_in"), F.sum("_o").alias("_out"))
-    n_split = F.ceil(F.col("_in").cast("double") * F.col("_out") / F.lit(float(paths_per_task)))
-    splits = fans.select("via_id", n_split.cast("int").alias("_n")).where(F.col("_n") > 1)
-    left = first.join(splits, "via_id", "left").select(
-        *first.columns,
-        F.when(F.col("_n").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("user_id"), F.col("_n"))).cast("int").alias("_salt"))
-    right = second.join(splits, "via_id", "left").select(
-        *second.columns,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n"), F.lit(1)) - 1)).alias("_salt"))
-    return left.join(right, ["via_id", "_salt"]).drop("_salt")
+    cells = F.ceil(F.col("_in").cast("double") * F.col("_out") / F.lit(float(paths_per_task)))
+    g_out = F.least(F.col("_cells"), F.greatest(F.lit(1), F.ceil(
+        F.sqrt(F.col("_cells") * F.col("_out") / F.col("_in")))))
+    splits = (fans.select("via_id", "_in", "_out", cells.alias("_cells"))
+              .where(F.col("_cells") > 1)
+              .withColumn("_go", g_out.cast("bigint"))
+              .select("via_id", "_go", F.ceil(F.col("_cells") / F.col("_go")).cast("bigint").alias("_gi")))
+
+    def cell_of(df: DataFrame, grid: str) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col(grid))
+
+    def copies(grid: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(grid) - 1))
+
+    tagged_first = first.join(splits, "via_id", "left")
+    tagged_second = second.join(splits, "via_id", "left")
+    plain = (tagged_first.where(F.col("_gi").isNull()).select(*first.columns)
+             .join(tagged_second.where(F.col("_gi").isNull()).select(*second.columns), "via_id"))
+    left = tagged_first.where(F.col("_gi").isNotNull()).select(
+        *first.columns, cell_of(first, "_gi").alias("_ci"), copies("_go").alias("_co"))
+    right = tagged_second.where(F.col("_gi").isNotNull()).select(
+        *second.columns, copies("_gi").alias("_ci"), cell_of(second, "_go").alias("_co"))
+    gridded = left.join(right, ["via_id", "_ci", "_co"]).drop("_ci", "_co")
+    return plain.unionByName(gridded)
 
 
 def two_hop(e: DataFrame, users: DataFrame | None = None,
