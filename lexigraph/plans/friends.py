@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import graph as G
-from lexigraph.plans.store import read_latest, write_table, write_version
+from lexigraph.plans.store import cut_lineage, read_latest, write_table, write_version
 from lexigraph.sources.tables import read_table
 
 
@@ -68,7 +68,9 @@ def friend_sample_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def friend_recommendations_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Draw ten users first, then expand paths for those users only."""
     e = _edges(spark, base_dir)
-    drawn = G.sample_users(e, 10, seed=567)
+    # The draw (ten rows) is written once: the path join reads it in several
+    # branches, and a sort with a limit is not a shuffle Spark could reuse.
+    drawn = cut_lineage(G.sample_users(e, 10, seed=567), "friend_sample")
     counts = G.mutual_counts(e, users=drawn)
     return G.recommend(G.exclude_known(counts, e), 10)
 
