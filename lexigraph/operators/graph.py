@@ -19,6 +19,8 @@ Counts are combined map-side before any shuffle. Nothing caps a user's degree.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -247,22 +249,25 @@ def _checksum(df: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
+# Both stars join every link with the one minimum of its node. The minima are written first: between two plain
+# shuffles Spark splits an oversized partition, so the centre of a large component is spread over several tasks.
+
 def _large_star(pairs: DataFrame) -> DataFrame:
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    mins = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    mins = cut_lineage(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")), "components_minima")
     return (both.join(mins, "src").where(F.col("dst") > F.col("src"))
             .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
-    oriented = pairs.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
-    mins = oriented.groupBy("src").agg(F.min("dst").alias("m"))
+    oriented = pairs.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    mins = cut_lineage(oriented.groupBy("src").agg(F.min("dst").alias("m")), "components_minima")
     moved = oriented.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     own = mins.select("src", F.col("m").alias("dst"))
     return moved.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(e: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(e: DataFrame, nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(node_id, component_id)``: component = smallest node id reachable, links undirected.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
@@ -270,17 +275,21 @@ def connected_components(e: DataFrame, nodes: DataFrame, max_rounds: int = 100)
     star around its smallest id in O(log^2 n) rounds. Each round is a few
     keyed aggregations and joins, and its result is materialized so lineage
     stays short. ``nodes`` lists every node, so isolated ones get their own id.
+    The rounds go on until nothing changes; with ``max_rounds`` an unfinished
+    search raises ``RuntimeError`` instead of returning partial components.
     """
     pairs = (e.where(F.col("user_id") != F.col("friend_id"))
              .select(F.least("user_id", "friend_id").alias("src"),
                      F.greatest("user_id", "friend_id").alias("dst")).distinct())
     pairs = cut_lineage(pairs, "components_round")
     previous = _checksum(pairs)
-    for _ in range(max_rounds):
-        pairs = cut_lineage(_small_star(_large_star(pairs)), "components_round")
+    for done in itertools.count(1):
+        pairs = cut_lineage(_small_star(cut_lineage(_large_star(pairs), "components_round")), "components_round")
         current = _checksum(pairs)
         if current == previous:
             break
+        if done == max_rounds:
+            raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
         previous = current
     labels = (pairs.select(F.col("src").alias("node_id"), F.col("dst").alias("c"))
               .unionByName(pairs.select(F.col("dst").alias("node_id"), F.col("dst").alias("c")))
