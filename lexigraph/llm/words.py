@@ -32,7 +32,7 @@ def separators(*ranges: tuple[int, int]) -> np.ndarray:
 #: White space between words: the space and the control characters tab to carriage return.
 WHITE_SPACE = separators((0x20, 0x20), (0x09, 0x0D))
 #: Everything in ASCII but letters and digits.
-PUNCTUATION = separators((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+PUNCTUATION = separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
