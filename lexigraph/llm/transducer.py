@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import bisect
 import functools
+import gc
 import hashlib
 
 import numpy as np
@@ -25,7 +26,7 @@ from lexigraph.sources.tables import read_table
 #: File of token ranks in the folder of tokenizers.
 RANKS = "byte_bpe_50k.tiktoken"
 #: Transitions kept; when there are more, the machine forgets its states and begins anew.
-MOST_TRANSITIONS = 700_000
+MOST_TRANSITIONS = 400_000
 #: Tokens given to the decoder at once.
 DECODED = 1 << 16
 
@@ -172,9 +173,16 @@ class Transducer:
     def encode_all(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of many pre-tokens, one after another, and their offsets."""
         raw, bounds, ids, ends = data.tobytes(), offsets.tolist(), [], [0]
+        # States are many small objects without cycles. Python's garbage collector would go through all of them again and
+        # again, for most of the time spent here, so it is held back, and told to leave them alone.
+        collects = gc.isenabled()
+        gc.disable()
         for a, b in zip(bounds, bounds[1:]):
             ids += self.encode(raw[a:b])
             ends.append(len(ids))
+        gc.freeze()
+        if collects:
+            gc.enable()
         return np.array(ids, np.int64), np.array(ends, np.int64)
 
 
