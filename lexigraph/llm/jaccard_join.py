@@ -127,19 +127,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_byt
     parts = connected_components(links, nodes).withColumnRenamed("node_id", "doc_id")
 
     # Then what this leaves apart: groups by component, joined where a shingle occurs in several components. The largest
-    # component of a shingle needs no pairs within itself.
+    # component of a shingle needs no pairs within itself. Prefixes list shingles in one order for the whole corpus, so a
+    # pair that also shares one of the few shingles before the key has been found there, and isn't made again.
     members = write_table(sets.select("doc_id", "group", "n_shingles", "own", "prefix").join(parts, "doc_id"),
                           "near_duplicates/members")
     cells = (members.groupBy("group", "component_id")
              .agg(F.first("prefix").alias("prefix"), F.first("n_shingles").alias("n_shingles"), F.min("own").alias("own"))
-             .select("group", "component_id", "n_shingles", "own", F.explode("prefix").alias("key")))
+             .select("group", "component_id", "n_shingles", "own", "prefix", F.posexplode("prefix").alias("at", "key"))
+             .withColumn("before", F.slice("prefix", F.greatest(F.col("at") - 5, F.lit(0)) + 1, F.least("at", F.lit(5))))
+             .drop("prefix", "at"))
     main = (cells.groupBy("key", "component_id").count().groupBy("key")
             .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("main"), F.count(F.lit(1)).alias("parts"))
             .where("parts > 1"))
     cells = write_table(cells.join(main, "key"), "near_duplicates/cells")
     a, b = F.col("x.component_id"), F.col("y.component_id")
     apart = (cells.where("component_id <> main").alias("x").join(cells.alias("y"), "key")
-             .where((a != b) & ((b == F.col("y.main")) | (a < b)) & _room(percent, "x", "y"))
+             .where((a != b) & ((b == F.col("y.main")) | (a < b)) & ~F.arrays_overlap("x.before", "y.before")
+                    & _room(percent, "x", "y"))
              .select(F.col("x.group").alias("group_a"), a.alias("part_a"), F.col("y.group").alias("group_b"), b.alias("part_b"))
              .distinct())
     pairs = (apart.join(members.alias("x"), (F.col("group_a") == F.col("x.group")) & (F.col("part_a") == a))
