@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Search tokens: maximal runs of letters, digits and underscores, joined by
-#: single '-', '.' or '/' characters.
-SEARCH_RUN = r"[\p{L}\p{N}_]+(?:[-./][\p{L}\p{N}_]+)*"
+#: single '-', '.' or '/' characters. The possessive ``*+`` keeps Java from
+#: matching a run of very many parts by recursion, which overflows the stack.
+SEARCH_RUN = r"[\p{L}\p{N}_]+(?:[-./][\p{L}\p{N}_]+)*+"
 #: A search token is kept only when it is made of letters and digits alone.
 ALNUM_ONLY = r"^[\p{L}\p{N}]+$"
 #: Characters the classifier deletes before tokenizing: anything that is not a
@@ -23,7 +24,7 @@ NOT_WORD_OR_SPACE = r"[^\p{L}\p{N}_\s\p{Z}]"
 WORD_RUN = r"[\p{L}\p{N}_]+"
 #: Named entity candidates: runs of capitalised words (an upper case letter
 #: then one or more lower case letters) separated by single spaces.
-CAPITALISED_RUN = r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)*"
+CAPITALISED_RUN = r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)*+"
 
 #: Largest stop list that is inlined into expressions as a literal set.
 MAX_INLINE_STOP_WORDS = 50_000

@@ -184,3 +184,15 @@ def test_hashing_buckets(spark):
     got = {words[r.msg_id]: r.feature for r in hashed_term_counts(df, "tokens", keep=["msg_id"]).collect()}
     assert got == {"noon": 1235, "win": 2398, "free": 11073, "call": 35146, "mom": 37333,
                    "prize": 42213, "lunch": 76801, "zebra": 82233, "cash": 96863}
+
+
+def test_runs_of_very_many_parts_are_tokenized(spark, stops):
+    from pyspark.sql import functions as F
+
+    from lexigraph.functions import text as T
+
+    joined, names = "-".join(["a"] * 30_000), " ".join(["Orla"] * 30_000)
+    row = spark.createDataFrame([(joined, names)], "joined string, names string").select(
+        F.regexp_extract_all("joined", F.lit(T.SEARCH_RUN), 0).alias("a"),
+        F.regexp_extract_all("names", F.lit(T.CAPITALISED_RUN), 0).alias("b")).first()
+    assert row.a == [joined] and row.b == [names]
