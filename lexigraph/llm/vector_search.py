@@ -25,7 +25,7 @@ from lexigraph.sources.tables import read_table
 #: Vectors that the tree is fitted on, at most on average, and queries that calibrate it.
 SAMPLE, TRIALS = 20_000, 200
 #: Branches of a node, and vectors in a leaf on average.
-BRANCHES, LEAF = 16, 400
+BRANCHES, LEAF = 16, 4000
 #: Leaves of the largest tree. More vectors make larger leaves.
 MOST_LEAVES = 4096
 #: Vectors of a leaf that one task compares at once.

@@ -82,7 +82,8 @@ def comparable(vectors):
     return table, np.stack(table.embedding).astype(np.float64)
 
 
-def test_search_finds_the_nearest_vectors(spark):
+def test_search_finds_the_nearest_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAF", 60)
     vectors = odd_vectors(spark)
     found = vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), 10).toPandas()
     table, rows = comparable(vectors)
