@@ -8,6 +8,7 @@ into ``t``.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,11 @@ class StopWords:
             raise ValueError(f"stop list has more than {limit} words; pass a smaller list")
         return cls(words)
 
+    @classmethod
+    def english(cls) -> "StopWords":
+        """Spark's own English stop list, for jobs that are given none."""
+        return cls(StopWordsRemover.loadDefaultStopWords("english"))
+
     def contains(self, word: Column) -> Column:
         if not self.words:
             return F.lit(False)

@@ -203,9 +203,10 @@ def predict(scores: DataFrame, by: list[str] | None = None) -> DataFrame:
         F.min_by("label", F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("prediction"))
 
 
-def pivot_scores(scores: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:
-    """``(msg_id, <label>_score, ...)``: one column per label."""
-    return scores.groupBy("msg_id").agg(*[
+def predict_with_scores(scores: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:
+    """``(msg_id, prediction, <label>_score, ...)``: the prediction and one score column per label."""
+    best = F.min_by("label", F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("prediction")
+    return scores.groupBy("msg_id").agg(best, *[
         F.max(F.when(F.col("label") == lab, F.col("score"))).alias(f"{lab}_score") for lab in labels])
 
 
@@ -236,7 +237,6 @@ def train(train_msgs: DataFrame, values: DataFrame, by: list[str] | None = None)
             "train_values": train_values}
 
 
-
 def train_on_values(train_msgs: DataFrame, train_values: DataFrame,
                     by: list[str] | None = None) -> dict[str, DataFrame]:
     """Like :func:`train`, for feature rows that already carry ``label`` (and ``by``)."""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.functions.hashing import seeded_bucket
 from lexigraph.operators import graph as G
 from lexigraph.plans.store import cut_lineage, read_latest, write_table, write_version
 from lexigraph.sources.tables import read_table
+from lexigraph.sources.text_files import read_friend_lines
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,11 +57,42 @@ def friend_ranked_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def friend_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten candidates for every user, written as the recommendations table."""
-    e = _edges(spark, base_dir)
+    return recommendations(_lines(spark, base_dir))
+
+
+def recommendations(lines: DataFrame) -> DataFrame:
+    """Write the top ten candidates of every user in the friend lines ``(user_id, friends)``."""
+    e = G.edges(lines)
     recs = G.recommend(G.exclude_known(G.mutual_counts(e), e), 10)
     return write_table(recs, "friend_recommendations")
 
 
+def recommendations_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """The same from text files of ``user<TAB>id,id,...`` lines."""
+    return recommendations(read_friend_lines(spark, path))
+
+
+def friend_recommendation_recall(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """``(k, targets, hits, recall)``: how many hidden friendships the recommender finds again.
+
+    A fifth of the mutual friendships, drawn by a seeded hash, is taken off both lists. Each one gives two targets: the
+    hidden friend should be among the first ``k`` people recommended to either user.
+    """
+    e = _edges(spark, base_dir)
+    links = e.where(F.col("user_id") != F.col("friend_id")).distinct()
+    back = links.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("user_id"))
+    pair = F.concat_ws(":", F.least("user_id", "friend_id"), F.greatest("user_id", "friend_id"))
+    hidden = cut_lineage(links.join(back, ["user_id", "friend_id"], "left_semi")
+                         .where(seeded_bucket(567, pair, 100) >= 80), "hidden_friendships")
+    rest = cut_lineage(e.join(hidden, ["user_id", "friend_id"], "left_anti"), "remaining_friendships")
+    recs = G.recommend(G.exclude_known(G.mutual_counts(rest), rest), k)
+    found = hidden.join(recs.withColumnRenamed("candidate_id", "friend_id"), ["user_id", "friend_id"], "left")
+    totals = found.agg(F.count(F.lit(1)).alias("targets"), F.array(*[
+        F.struct(F.lit(i).alias("k"), F.count_if(F.col("rank") <= i).alias("hits")) for i in range(1, k + 1)]).alias("at"))
+    return (totals.select("targets", F.inline("at"))
+            .select("k", "targets", "hits", F.coalesce(F.try_divide("hits", "targets"), F.lit(0.0)).alias("recall")))
+
+
 def friend_sample_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(user_id)``: ten users with a friend-of-friend path, drawn by a seeded hash."""
     return G.sample_users(_edges(spark, base_dir), 10, seed=567)

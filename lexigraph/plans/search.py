@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.functions.text import StopWords
+from lexigraph.functions.ranking import rank_within, score_desc
+from lexigraph.functions.text import StopWords, search_tokens
 from lexigraph.operators import search as S
 from lexigraph.plans.store import write_table
 from lexigraph.sources.tables import ensure_parallelism, read_table
+from lexigraph.sources.text_files import read_documents, read_queries, read_titles
 
 
 def _stops(spark: SparkSession, base_dir: str) -> StopWords:
@@ -90,29 +92,30 @@ def query_list_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _queries_of_kind(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
-    kinds = S.query_kinds(read_table(spark, base_dir, "search_queries"))
+    return _of_kind(S.query_kinds(read_table(spark, base_dir, "search_queries")), kind)
+
+
+def _of_kind(kinds: DataFrame, kind: str) -> DataFrame:
     return kinds.where(F.col("kind") == kind).select("query_id", "query")
 
 
-def _single(post: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
-    hits = S.single_term_search(post, _queries_of_kind(spark, base_dir, "single"), "movie_id")
-    titled = S.attach_titles(hits, latest_movie_titles(spark, base_dir))
-    return titled.select("query_id", "rank", "movie_id", "title", "score")
+def _single(post: DataFrame, queries: DataFrame, titles: DataFrame) -> DataFrame:
+    hits = S.single_term_search(post, queries, "movie_id")
+    return S.attach_titles(hits, titles).select("query_id", "rank", "movie_id", "title", "score")
 
 
-def _multi(index: dict[str, DataFrame], spark: SparkSession, base_dir: str) -> DataFrame:
+def _multi(index: dict[str, DataFrame], queries: DataFrame, titles: DataFrame, stops: StopWords) -> DataFrame:
     post = index["postings"]
-    qvec = S.query_vectors(_queries_of_kind(spark, base_dir, "multi"), index["idf"],
-                           _stops(spark, base_dir))
+    qvec = S.query_vectors(queries, index["idf"], stops)
     hits = S.cosine_search(qvec, post, S.document_norms(post, "movie_id"), "movie_id")
-    titled = S.attach_titles(hits, latest_movie_titles(spark, base_dir))
-    return titled.select("query_id", "rank", "movie_id", "title", "score")
+    return S.attach_titles(hits, titles).select("query_id", "rank", "movie_id", "title", "score")
 
 
 def single_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten plots by TF-IDF weight for each single-term query, with titles."""
     post = write_table(plot_index(spark, base_dir)["postings"], "plot_postings")
-    return write_table(_single(post, spark, base_dir), "single_term_results")
+    return write_table(_single(post, _queries_of_kind(spark, base_dir, "single"),
+                               latest_movie_titles(spark, base_dir)), "single_term_results")
 
 
 def multi_term_query_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,25 +137,83 @@ def multi_term_cosine_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def multi_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten plots by cosine similarity per multi-term query, padded with zeros."""
     index = plot_index(spark, base_dir)
-    return write_table(_multi(index, spark, base_dir), "multi_term_results")
+    return write_table(_multi(index, _queries_of_kind(spark, base_dir, "multi"), latest_movie_titles(spark, base_dir),
+                              _stops(spark, base_dir)), "multi_term_results")
 
 
-def search_run_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the index once, store it, answer every query line both ways it qualifies."""
-    index = plot_index(spark, base_dir)
-    # Term counts are written first, so the corpus is tokenized once; the idf
-    # and the postings are then derived from the stored counts.
+def stored_index(plots: DataFrame, stops: StopWords) -> dict[str, DataFrame]:
+    """Write the index of ``(movie_id, summary)`` rows: term counts, idf and postings.
+
+    Term counts are written first, so the corpus is tokenized once; the idf and the postings are then derived from them.
+    """
+    index = S.build_index(ensure_parallelism(plots), "movie_id", "summary", stops)
     tf = write_table(index["tf"], "plot_term_counts")
     n_docs = S.corpus_size(index["corpus"]).scalar()
-    stored = dict(index)
-    stored["idf"] = write_table(S.inverse_document_frequency(S.document_frequency(tf), n_docs), "plot_idf")
-    stored["postings"] = write_table(S.postings(tf, stored["idf"]), "plot_postings")
-    single = _single(stored["postings"], spark, base_dir).withColumn("kind", F.lit("single"))
-    multi = _multi(stored, spark, base_dir).withColumn("kind", F.lit("multi"))
+    idf = write_table(S.inverse_document_frequency(S.document_frequency(tf), n_docs), "plot_idf")
+    return {"tf": tf, "idf": idf, "postings": write_table(S.postings(tf, idf), "plot_postings")}
+
+
+def answer_queries(plots: DataFrame, titles: DataFrame, queries: DataFrame, stops: StopWords) -> DataFrame:
+    """Build the index once, store it, answer every query line both ways it qualifies."""
+    index, kinds = stored_index(plots, stops), S.query_kinds(queries)
+    single = _single(index["postings"], _of_kind(kinds, "single"), titles).withColumn("kind", F.lit("single"))
+    multi = _multi(index, _of_kind(kinds, "multi"), titles, stops).withColumn("kind", F.lit("multi"))
     results = single.unionByName(multi).select("kind", "query_id", "rank", "movie_id", "title", "score")
     return write_table(results, "search_results")
 
 
+def search_run_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer the whole query file from the input tables."""
+    return answer_queries(read_table(spark, base_dir, "movie_plots"), latest_movie_titles(spark, base_dir),
+                          read_table(spark, base_dir, "search_queries"), _stops(spark, base_dir))
+
+
+def search_files(spark: SparkSession, plots: str, meta: str, queries: str, stops: StopWords | None = None) -> DataFrame:
+    """Answer a query file from text files of plots and metadata; without a stop list, Spark's English one is used."""
+    docs, dropped = read_documents(spark, plots)
+    write_table(dropped, "plot_file_dropped_lines")
+    return answer_queries(docs, read_titles(spark, meta), read_queries(spark, queries), stops or StopWords.english())
+
+
+def plot_similar_by_query_log(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """``(log_id, rank, movie_id, title, score)``: the plots most similar to each logged free-text search.
+
+    Searches made of the same words, whatever their case and order, are answered once.
+    """
+    stops = _stops(spark, base_dir)
+    words = F.array_join(F.array_sort(search_tokens(F.col("query"), stops)), " ")
+    log = write_table(ensure_parallelism(read_table(spark, base_dir, "query_log")).select("log_id", words.alias("words"))
+                      .where("words <> ''"), "query_log_words")
+    index = stored_index(read_table(spark, base_dir, "movie_plots"), stops)
+    searches = log.select(F.col("words").alias("query_id"), F.col("words").alias("query")).distinct()
+    vectors = write_table(S.query_vectors(searches, index["idf"], stops), "query_log_vectors")
+    norms = write_table(S.document_norms(index["postings"], "movie_id"), "plot_norms")
+    hits = S.cosine_search(vectors, index["postings"], norms, "movie_id", k)
+    titled = write_table(S.attach_titles(hits, latest_movie_titles(spark, base_dir)), "query_log_hits")
+    return (log.join(titled.withColumnRenamed("query_id", "words"), "words")
+            .select("log_id", "rank", "movie_id", "title", "score"))
+
+
+def plot_genre_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(movie_id, genre, score)``: for each movie without a genre, the one whose plots resemble its own most.
+
+    A genre's profile is the sum of its movies' unit vectors, and the score the cosine of a movie with it.
+    """
+    index = stored_index(read_table(spark, base_dir, "movie_plots"), _stops(spark, base_dir))
+    unit = write_table(plot_unit_vectors(index["postings"]), "plot_unit_vectors")
+    latest = read_table(spark, base_dir, "movie_meta").groupBy("movie_id").agg(F.max_by("genres", "line_no").alias("genres"))
+    names = F.array_distinct(F.map_values(F.from_json("genres", "map<string,string>")))
+    tagged = write_table(latest.select("movie_id", F.explode(names).alias("genre")).where("genre <> ''"), "movie_genres")
+    profile = write_table(unit.join(tagged, "movie_id").groupBy("genre", "term").agg(F.sum("w").alias("p")), "genre_profiles")
+    lengths = profile.groupBy("genre").agg(F.sqrt(F.sum(F.col("p") * F.col("p"))).alias("length"))
+    untagged = unit.join(tagged, "movie_id", "left_anti")
+    scores = (untagged.join(profile, "term").groupBy("movie_id", "genre").agg(F.sum(F.col("w") * F.col("p")).alias("dot"))
+              .join(lengths, "genre").select("movie_id", "genre", (F.col("dot") / F.col("length")).alias("score")))
+    best = rank_within(scores.where("score > 0"), ["movie_id"], [score_desc("score"), F.col("genre")], 1)
+    return (untagged.select("movie_id").distinct().join(best, "movie_id", "left")
+            .select("movie_id", "genre", F.coalesce("score", F.lit(0.0)).alias("score")))
+
+
 def duplicate_plots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of movies whose plot summaries are exactly the same text."""
     from lexigraph.operators.duplicates import exact_duplicate_groups

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import unnest
+from lexigraph.functions.hashing import hashed_term_counts
+from lexigraph.functions.ranking import SCORE_DECIMALS, rank_within, score_desc
 from lexigraph.functions.text import StopWords
 from lexigraph.operators import classify as C
 from lexigraph.operators import evaluate as E
@@ -206,8 +209,9 @@ def spam_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     run = SpamRun(spark, base_dir, materialize=True)
     _, quarantine = M.ingest(run.sms)
     write_table(quarantine, "sms_quarantine")
-    write_table(run.priors, "spam_priors")
-    write_table(run.likelihoods, "spam_likelihoods")
+    # The messages are tested with the model as written, so it is trained once.
+    run.priors = write_table(run.priors, "spam_priors")
+    run.likelihoods = write_table(run.likelihoods, "spam_likelihoods")
     write_table(run.idf.withColumn("n_messages", run.n_messages), "spam_idf")
     pred = write_table(run.test_predictions(), "sms_test_predictions")
     counts = E.binary_counts(pred)
@@ -221,19 +225,45 @@ def spam_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
                                   "precision", "recall", "f1"), "spam_metrics")
 
 
-def sms_predict_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every message with usable text, labelled or not, with the trained model."""
-    run = SpamRun(spark, base_dir, materialize=True)
+def _all_scores(run: SpamRun) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every message with usable text, its feature values and its score under each label."""
     everyone = C.scorable_messages(run.sms)
     # Labelled messages already have stored values (tokens depend on the text
     # only); just the messages without a valid label are tokenized here.
     rest = everyone.join(run.messages.select("msg_id"), "msg_id", "left_anti")
     rest_values = C.tfidf(C.hashed_tf(C.tokens(rest, run.stops)), run.idf, run.n_messages)
     values = run.values.unionByName(rest_values)
-    scores = C.class_scores(everyone.select("msg_id"), values, run.priors, run.likelihoods)
-    pred = C.predict(scores)
-    return pred.join(C.pivot_scores(scores), "msg_id").select("msg_id", "prediction", "ham_score",
-                                                              "spam_score")
+    return everyone, values, C.class_scores(everyone.select("msg_id"), values, run.priors, run.likelihoods)
+
+
+def sms_predict_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every message with usable text, labelled or not, with the trained model."""
+    return C.predict_with_scores(_all_scores(SpamRun(spark, base_dir, materialize=True))[2])
+
+
+def spam_reasons(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """``(msg_id, rank, token, contribution)``: the words that spoke most for spam in each message predicted as spam.
+
+    A word contributes the value of its bucket times the difference of the bucket's log likelihoods.
+    """
+    run = SpamRun(spark, base_dir, materialize=True)
+    everyone, values, scores = _all_scores(run)
+    blocked = write_table(C.predict(scores).where(F.col("prediction") == "spam").select("msg_id"), "spam_blocked")
+
+    def log_likelihood(label: str):
+        found = F.max(F.when(F.col("label") == label, F.col("likelihood")))
+        return F.log(F.coalesce(found, F.lit(C.LIKELIHOOD_FLOOR)))
+
+    lean = run.likelihoods.groupBy("feature").agg((log_likelihood("spam") - log_likelihood("ham")).alias("lean"))
+    buckets = (values.join(blocked, "msg_id", "left_semi").join(F.broadcast(lean), "feature")
+               .select("msg_id", "feature", (F.col("value") * F.col("lean")).alias("contribution"))
+               .where(F.round("contribution", SCORE_DECIMALS) > 0))
+    tokens = C.tokens(everyone.join(blocked, "msg_id", "left_semi"), run.stops)
+    words = unnest(tokens, ["msg_id"], F.array_distinct("tokens"), "token").withColumn("_word", F.array("token"))
+    hashed = hashed_term_counts(words, "_word", keep=["msg_id", "token"])
+    ranked = rank_within(hashed.join(buckets, ["msg_id", "feature"]), ["msg_id"],
+                         [score_desc("contribution"), F.col("token")], k)
+    return ranked.select("msg_id", "rank", "token", "contribution")
 
 
 def spam_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:

@@ -18,6 +18,7 @@ SCHEMAS = {
         "release_date string, box_office double, runtime double, languages string, "
         "countries string, genres string"
     ),
+    "query_log": "log_id bigint, typed_at timestamp, query string",
     "book_lines": "book_id bigint, line_no bigint, line string",
     "friend_lists": "user_id bigint, friends string",
     "sms_messages": (

@@ -143,7 +143,7 @@ def test_classifier_fixture(spark, stops):
     msgs, feats, model, test, scores = _classifier(spark, stops)
     priors = {r.label: r.prior for r in model["priors"].collect()}
     assert priors == pytest.approx({"ham": 0.6, "spam": 0.4})
-    got = {r.msg_id: (round(r.ham_score, 6), round(r.spam_score, 6)) for r in C.pivot_scores(scores).collect()}
+    got = {r.msg_id: (round(r.ham_score, 6), round(r.spam_score, 6)) for r in C.predict_with_scores(scores).collect()}
     pred = {r.msg_id: r.prediction for r in C.predict(scores).collect()}
     for mid, (ham, spam_score, label) in SCORES.items():
         assert got[mid] == pytest.approx((ham, spam_score), abs=1e-6)
