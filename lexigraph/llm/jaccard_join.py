@@ -73,10 +73,16 @@ def prefixes(docs: DataFrame, size: int, percent: int, block_bytes: int = CC.BLO
             .applyInArrow(order, "doc_id long, n_shingles long, own long, set_hash long, prefix array<long>, shared binary"))
 
 
-def _room(percent: int, a: str, b: str) -> Column:
-    """Whether sizes and own shingles of two sides allow a link: an upper bound of the intersection is large enough."""
+def _room(percent: int, a: str, b: str, at_a: str | None = None, at_b: str | None = None) -> Column:
+    """Whether sizes and own shingles of two sides allow a link: an upper bound of the intersection is large enough.
+
+    ``at_a`` and ``at_b`` name the places, in the two prefixes, of the first shingle that both hold. What comes before it
+    in either prefix isn't in the intersection, as own shingles aren't.
+    """
     size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    most = F.least(size_a - F.col(f"{a}.own"), size_b - F.col(f"{b}.own"))
+    lone_a = F.col(f"{a}.own") + (F.col(at_a) if at_a else 0)
+    lone_b = F.col(f"{b}.own") + (F.col(at_b) if at_b else 0)
+    most = F.least(size_a - lone_a, size_b - lone_b)
     return 100 * most >= percent * (size_a + size_b - most)
 
 
@@ -135,7 +141,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_byt
              .agg(F.first("prefix").alias("prefix"), F.first("n_shingles").alias("n_shingles"), F.min("own").alias("own"))
              .select("group", "component_id", "n_shingles", "own", "prefix", F.posexplode("prefix").alias("at", "key"))
              .withColumn("before", F.slice("prefix", F.greatest(F.col("at") - 5, F.lit(0)) + 1, F.least("at", F.lit(5))))
-             .drop("prefix", "at"))
+             .drop("prefix"))
     main = (cells.groupBy("key", "component_id").count().groupBy("key")
             .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("main"), F.count(F.lit(1)).alias("parts"))
             .where("parts > 1"))
@@ -143,12 +149,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_byt
     a, b = F.col("x.component_id"), F.col("y.component_id")
     apart = (cells.where("component_id <> main").alias("x").join(cells.alias("y"), "key")
              .where((a != b) & ((b == F.col("y.main")) | (a < b)) & ~F.arrays_overlap("x.before", "y.before")
-                    & _room(percent, "x", "y"))
-             .select(F.col("x.group").alias("group_a"), a.alias("part_a"), F.col("y.group").alias("group_b"), b.alias("part_b"))
-             .distinct())
+                    & _room(percent, "x", "y", "x.at", "y.at"))
+             .groupBy(F.col("x.group").alias("group_a"), a.alias("part_a"), F.col("y.group").alias("group_b"), b.alias("part_b"))
+             .agg(F.min("x.at").alias("at_a"), F.min("y.at").alias("at_b")))
     pairs = (apart.join(members.alias("x"), (F.col("group_a") == F.col("x.group")) & (F.col("part_a") == a))
              .join(members.alias("y"), (F.col("group_b") == F.col("y.group")) & (F.col("part_b") == b))
-             .where(_room(percent, "x", "y")).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+             .where(_room(percent, "x", "y", "at_a", "at_b")).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
     rest = write_table(_verified(pairs, sets, percent), "near_duplicates/links")
     parts = connected_components(links.unionByName(rest), nodes)
 
