@@ -286,8 +286,11 @@ def spam_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) ->
     counts = E.binary_counts(pred, by=["fold"])
     acc = E.accuracy(pred, by=["fold"]).select("fold", F.col("total").alias("n_test"), "accuracy")
     out = E.with_binary_metrics(counts).join(acc, "fold")
-    return out.select(F.col("fold").cast("int"), "n_test", F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"),
-                      "precision", "recall", "f1").orderBy("fold")
+    # A fold that holds no message is reported as well.
+    every = spark.range(folds).select(F.col("id").cast("int").alias("fold"))
+    measures = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("accuracy", "precision", "recall", "f1")]
+    return (every.join(out, "fold", "left")
+            .select("fold", F.coalesce("n_test", F.lit(0).cast("bigint")).alias("n_test"), *measures).orderBy("fold"))
 
 
 def sms_term_search(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -117,3 +117,12 @@ def test_prefix_filtered_jaccard_matches_brute_force(spark, threshold):
     df = spark.createDataFrame(rows, "id bigint, feature bigint")
     got = sorted((r.id, r.other_id, round(r.similarity, 9)) for r in jaccard_pairs(df, "id", threshold).collect())
     assert got == _brute_jaccard(sets, threshold)
+
+
+def test_many_equal_vectors_give_k_candidates_each(spark):
+    rows = [(i, "a", 1.0) for i in range(600)]
+    vectors = spark.createDataFrame(rows, "id bigint, feature string, weight double")
+    candidates = SIM.pair_candidates(vectors, k=3)
+    assert candidates.count() == 3 * 600
+    got = {(r.id, r["rank"]): r.other_id for r in SIM.top_k_similar(vectors, k=3, rows_per_block=200).collect()}
+    assert got == {(i, k): [x for x in range(5) if x != i][k - 1] for i in range(600) for k in (1, 2, 3)}
