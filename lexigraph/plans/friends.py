@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.functions.hashing import seeded_bucket
 from lexigraph.operators import graph as G
-from lexigraph.plans.store import cut_lineage, read_latest, write_table, write_version
+from lexigraph.plans.store import cut_lineage, read_changes, write_changes, write_table
 from lexigraph.sources.tables import read_table
 from lexigraph.sources.text_files import read_friend_lines
 
@@ -126,30 +126,23 @@ def friend_hop_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.hop_distances(_edges(spark, base_dir), G.DEFAULT_SOURCES, max_hops=3)
 
 
-# -- incremental adjacency ----------------------------------------------------
+def friend_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(node_id, score)``: influence of everyone in the network; being listed by influential users counts more."""
+    lines = _lines(spark, base_dir)
+    e = cut_lineage(_edges(spark, base_dir), "friend_edges")
+    return G.influence(e, G.graph_nodes(lines, e))
 
-ADJACENCY_SCHEMA = "user_id bigint, friends array<bigint>"
 
+# -- incremental adjacency ----------------------------------------------------
 
-def upsert_adjacency(stored: DataFrame, batch_lines: DataFrame) -> DataFrame:
-    """Replace the list of every user with lines in the batch by the combined
-    batch lines; other users keep their stored list. Applying the same batch
-    twice gives the same table.
-    """
-    fresh = G.adjacency(batch_lines)
-    kept = stored.join(fresh.select("user_id"), "user_id", "left_anti")
-    return kept.unionByName(fresh)
+ADJACENCY_SCHEMA = "user_id bigint, friends array<bigint>"
 
 
 def apply_friend_batch(spark: SparkSession, home: str, batch_lines: DataFrame) -> DataFrame:
-    """Upsert ``batch_lines`` into the versioned adjacency table at ``home`` and
-    return the new version."""
-    current = read_latest(spark, home, ADJACENCY_SCHEMA)
-    if current is None:
-        current = spark.createDataFrame([], ADJACENCY_SCHEMA)
-    return write_version(upsert_adjacency(current, batch_lines), home)
+    """Upsert ``batch_lines`` into the adjacency table at ``home`` and return the whole table.
 
-
-def load_adjacency(spark: SparkSession, home: str, lines: DataFrame) -> DataFrame:
-    """Write the adjacency of ``lines`` as a new version of the table at ``home``."""
-    return write_version(G.adjacency(lines), home)
+    The list of every user with lines in the batch is replaced by the combined batch lines; other users keep theirs.
+    Only the users of the batch are written, and applying a batch twice gives the same table.
+    """
+    write_changes(G.adjacency(batch_lines), home)
+    return read_changes(spark, home, ["user_id"], ADJACENCY_SCHEMA)

@@ -6,12 +6,13 @@ corpus rows ``N`` and the names of the batches already applied. Weights are
 derived from it (``tf * ln(N / df)``), so after any sequence of batches the
 postings equal those of a full rebuild over the union of the rows.
 
-Applying a batch touches the stored term counts only for the movie ids in
-the batch (a semi-join on those ids); document frequencies change only where
+Applying a batch touches the stored counts only of the movies and terms in
+the batch; document frequencies change only where
 a movie gains a term it did not hold. Because ``N`` changes with every batch,
 every idf changes, so the postings are re-derived from the updated state.
-Each state is a new committed version; re-applying a batch already listed in
-the state changes nothing.
+Each batch is a new committed version that holds only the counts it changed,
+and the newest count of each key is the current one; re-applying a batch
+already listed in the state changes nothing.
 """
 
 from __future__ import annotations
@@ -33,11 +34,11 @@ def load_state(spark: SparkSession, home: str) -> dict | None:
     versions = store.committed_versions(spark, home, STATE_MARKER)
     if not versions:
         return None
-    path = store.committed_path(spark, home, versions[-1], STATE_MARKER)
-    meta = spark.read.schema(META_SCHEMA).parquet(f"{path}/meta").first()
+    paths = [store.committed_path(spark, home, v, STATE_MARKER) for v in versions]
+    meta = spark.read.schema(META_SCHEMA).parquet(f"{paths[-1]}/meta").first()
     return {
-        "tf": spark.read.schema(TF_SCHEMA).parquet(f"{path}/tf"),
-        "df": spark.read.schema(DF_SCHEMA).parquet(f"{path}/df"),
+        "tf": store.newest_rows(spark, [f"{p}/tf" for p in paths], ["movie_id", "term"], TF_SCHEMA),
+        "df": store.newest_rows(spark, [f"{p}/df" for p in paths], ["term"], DF_SCHEMA),
         "n_docs": int(meta["n_docs"]),
         "batches": list(meta["batches"]),
     }
@@ -45,9 +46,9 @@ def load_state(spark: SparkSession, home: str) -> dict | None:
 
 def _save_state(spark: SparkSession, home: str, tf: DataFrame, df: DataFrame,
                 n_docs: int, batches: list[str]) -> None:
-    _, path = store.new_attempt(spark, home, marker=STATE_MARKER)
-    tf.write.parquet(f"{path}/tf")
-    df.write.parquet(f"{path}/df")
+    version, path = store.new_attempt(spark, home, marker=STATE_MARKER)
+    tf.withColumn("version", F.lit(version).cast("bigint")).write.parquet(f"{path}/tf")
+    df.withColumn("version", F.lit(version).cast("bigint")).write.parquet(f"{path}/df")
     spark.createDataFrame([(n_docs, batches)], META_SCHEMA).coalesce(1).write.parquet(f"{path}/meta")
 
 
@@ -70,17 +71,12 @@ def apply_batch(spark: SparkSession, home: str, batch: DataFrame, batch_name: st
         tf, df = batch_tf, S.document_frequency(batch_tf)
         n_docs, batches = n_batch, [batch_name]
     else:
-        ids = batch_tf.select("movie_id").distinct()
-        touched = state["tf"].join(ids, "movie_id", "left_semi")
-        untouched = state["tf"].join(ids, "movie_id", "left_anti")
-        gained = (batch_tf.select("movie_id", "term")
-                  .join(touched.select("movie_id", "term"), ["movie_id", "term"], "left_anti")
-                  .groupBy("term").agg(F.count(F.lit(1)).alias("gain")))
-        merged_touched = (touched.unionByName(batch_tf)
-                          .groupBy("movie_id", "term").agg(F.sum("tf").alias("tf")))
-        tf = untouched.unionByName(merged_touched)
-        df = (state["df"].join(gained, "term", "full_outer")
-              .select("term", (F.coalesce("df", F.lit(0)) + F.coalesce("gain", F.lit(0))).alias("df")))
+        held = state["tf"].withColumnRenamed("tf", "held")
+        merged = store.write_table(batch_tf.join(held, ["movie_id", "term"], "left"), "plot_index_batch")
+        tf = merged.select("movie_id", "term", (F.col("tf") + F.coalesce("held", F.lit(0))).alias("tf"))
+        gained = merged.where("held is null").groupBy("term").agg(F.count(F.lit(1)).alias("gain"))
+        df = (gained.join(state["df"], "term", "left")
+              .select("term", (F.col("gain") + F.coalesce("df", F.lit(0))).alias("df")))
         n_docs, batches = state["n_docs"] + n_batch, state["batches"] + [batch_name]
     _save_state(spark, home, tf, df, n_docs, batches)
     return postings_of(load_state(spark, home))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import unnest
 from lexigraph.functions.ranking import rank_within, score_desc
 from lexigraph.functions.text import StopWords, search_tokens
 from lexigraph.operators import search as S
+from lexigraph.operators.spelling import suggestions
 from lexigraph.plans.store import write_table
 from lexigraph.sources.tables import ensure_parallelism, read_table
 from lexigraph.sources.text_files import read_documents, read_queries, read_titles
@@ -194,6 +196,19 @@ def plot_similar_by_query_log(spark: SparkSession, base_dir: str, k: int = 10) -
             .select("log_id", "rank", "movie_id", "title", "score"))
 
 
+def query_spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(term, searches, suggestion, distance)``: for each searched word that no plot holds, the plot word probably meant.
+
+    ``searches`` counts the logged queries with the word. A word without a plot word near it keeps its row.
+    """
+    words = write_table(plot_index(spark, base_dir)["idf"].select(F.col("term").alias("word"), "df"), "plot_words")
+    log = ensure_parallelism(read_table(spark, base_dir, "query_log"))
+    searched = unnest(log, [], F.array_distinct(search_tokens(F.col("query"), _stops(spark, base_dir))), "term")
+    unknown = write_table(searched.groupBy("term").agg(F.count(F.lit(1)).alias("searches"))
+                          .join(words, F.col("term") == F.col("word"), "left_anti"), "unknown_query_words")
+    return unknown.join(suggestions(unknown, words), "term", "left")
+
+
 def plot_genre_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(movie_id, genre, score)``: for each movie without a genre, the one whose plots resemble its own most.
 

@@ -13,7 +13,8 @@ or overwrites data. Tables that are updated over time (upserts, incremental
 indexes) are kept as numbered versions ``v00000001, v00000002, ...``; each
 write attempt of a version goes into its own folder, and a version counts
 once an attempt is committed (Spark's ``_SUCCESS`` marker exists), so a failed
-write is ignored and simply retried.
+write is ignored and simply retried. A version of a table updated by key holds
+only the rows that changed, so what a batch writes follows its own size.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORE_CONF = "spark.lexigraph.store"
 
@@ -141,15 +143,26 @@ def new_attempt(spark: SparkSession, home: str, version: int | None = None,
     return version, f"{version_path(home, version)}/a-{uuid.uuid4().hex[:12]}"
 
 
-def read_latest(spark: SparkSession, home: str, schema: str | None = None) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None."""
-    versions = committed_versions(spark, home)
-    if not versions:
-        return None
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(committed_path(spark, home, versions[-1]))
+def write_changes(df: DataFrame, home: str, version: int | None = None) -> None:
+    """Commit the new and changed rows of a table as version ``version`` (default: the next one)."""
+    version, path = new_attempt(df.sparkSession, home, version)
+    df.withColumn("version", F.lit(version).cast("bigint")).write.mode("errorifexists").parquet(path)
+
+
+def newest_rows(spark: SparkSession, paths: list[str], keys: list[str], schema: str) -> DataFrame:
+    """The table that the changes under ``paths`` add up to: of every key, the row with the highest version."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, version bigint").parquet(*paths)
+    columns = rows.drop("version").columns
+    values = F.struct(*[c for c in columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(values, "version").alias("_row")).select(*keys, "_row.*").select(*columns)
+
+
+def read_changes(spark: SparkSession, home: str, keys: list[str], schema: str) -> DataFrame:
+    """The current state of a table written by :func:`write_changes`."""
+    paths = [committed_path(spark, home, v) for v in committed_versions(spark, home)]
+    return newest_rows(spark, paths, keys, schema)
 
 
 def write_version(df: DataFrame, home: str, version: int | None = None) -> DataFrame:

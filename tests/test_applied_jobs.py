@@ -7,7 +7,9 @@ import hashlib
 import itertools
 import json
 import math
+import random
 
+import numpy as np
 from pyspark.ml.feature import HashingTF
 
 from lexigraph.operators import classify as C
@@ -142,3 +144,55 @@ def test_search_files_have_a_default_stop_list(spark, scratch_dir):
             f.write(text)
     found = search.search_files(spark, *(f"{scratch_dir}/{n}" for n in ("plots", "meta", "queries")))
     assert {(r.query_id, r.movie_id, r.title) for r in found.where("kind = 'single'").collect()} == {(2, 1, "Birds")}
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_spelling_suggestions_equal_a_full_comparison(spark):
+    from lexigraph.operators.spelling import suggestions
+
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("ab\u00e9\U00010400") for _ in range(rng.randint(1, 9)))
+    words = {word(): rng.randint(1, 3) for _ in range(150)} | {"x" * 5000: 1}
+    terms = {word() for _ in range(150)} - set(words) | {"x" * 4998, "y" * 12}
+    found = suggestions(spark.createDataFrame([(t,) for t in terms], "term string"),
+                        spark.createDataFrame(list(words.items()), "word string, df bigint"))
+    want = set()
+    for t in terms:
+        near = [(_edits(t, w), -n, w) for w, n in words.items() if abs(len(t) - len(w)) <= 2]
+        if near and min(near)[0] <= 2:
+            want.add((t, min(near)[2], min(near)[0]))
+    assert {tuple(r) for r in found.collect()} == want
+
+
+def test_misspelt_searches(spark, small):
+    found = {r.term: r for r in search.query_spelling_suggestions(spark, small).collect()}
+    known = {r.term for r in search.plot_document_frequency(spark, small).collect()}
+    assert found and not known & set(found)
+    assert all(r.suggestion in known and _edits(t, r.suggestion) == r.distance <= 2
+               for t, r in found.items() if r.suggestion is not None)
+
+
+def test_influence_solves_its_equation(spark):
+    # Made-up links: a star, repeated links, a link to oneself, users without a list and one whom nobody lists.
+    rng = random.Random(3)
+    links = [(i, 0) for i in range(1, 40)] + [(0, 1), (5, 5), (50, 51), (50, 51)]
+    links += [(rng.randrange(40), rng.randrange(45)) for _ in range(120)]
+    e = spark.createDataFrame(links, "user_id bigint, friend_id bigint")
+    ids = sorted({x for link in links for x in link} | {99})
+    got = {r.node_id: r.score for r in G.influence(e, spark.createDataFrame([(i,) for i in ids], "node_id bigint")).collect()}
+    at, n = {x: k for k, x in enumerate(ids)}, len(ids)
+    passes = np.zeros((n, n))
+    for a, b in {link for link in links if link[0] != link[1]}:
+        passes[at[b], at[a]] = 1
+    out = passes.sum(axis=0)
+    passes = np.where(out > 0, passes / np.maximum(out, 1), 1 / n)
+    want = np.linalg.solve(np.eye(n) - 0.85 * passes, np.full(n, 0.15 / n))
+    assert np.allclose([got[x] for x in ids], want, rtol=1e-4, atol=0)

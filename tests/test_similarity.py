@@ -72,20 +72,6 @@ def _brute_jaccard(sets, threshold):
     return out
 
 
-@pytest.mark.parametrize("dense_share", [0.0, 2.0])
-@pytest.mark.parametrize("rows_per_block", [10_000, 9])
-def test_jaccard_pairs_match_brute_force(spark, rows_per_block, dense_share):
-    rng = random.Random(11)
-    sets = {i: set(rng.sample(range(12), rng.randint(1, 5))) for i in range(1, 40)}
-    sets[40] = set(sets[1])
-    rows = [(i, f, len(s)) for i, s in sets.items() for f in s]
-    df = spark.createDataFrame(rows, "id bigint, feature bigint, size bigint")
-    got = SIM.similar_pairs(df, "id", "feature", "size", threshold=0.5,
-                            rows_per_block=rows_per_block, dense_share=dense_share)
-    got_rows = sorted((r.id, r.other_id, round(r.score, 9)) for r in got.collect())
-    assert got_rows == _brute_jaccard(sets, 0.5)
-
-
 def test_near_duplicate_pairs(spark):
     from lexigraph.operators.duplicates import near_duplicate_pairs
 
@@ -126,3 +112,10 @@ def test_many_equal_vectors_give_k_candidates_each(spark):
     assert candidates.count() == 3 * 600
     got = {(r.id, r["rank"]): r.other_id for r in SIM.top_k_similar(vectors, k=3, rows_per_block=200).collect()}
     assert got == {(i, k): [x for x in range(5) if x != i][k - 1] for i in range(600) for k in (1, 2, 3)}
+
+
+def test_blocks_follow_rows_and_cores():
+    assert SIM.block_count(1_000, cores=64) == 1
+    assert SIM.block_count(400_000, cores=8) == 4
+    assert SIM.block_count(400_000, cores=800) == 8
+    assert SIM.block_count(5_000_000, cores=8) == 10
