@@ -102,7 +102,7 @@ class DistinctPretokens:
 
     SLOTS = 1 << 21
 
-    def __init__(self, encode: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], most: int = 12_000_000):
+    def __init__(self, encode: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], most: int = 4_000_000):
         self._encode, self._most = encode, most
         self._forget()
 

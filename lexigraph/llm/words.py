@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once. A longer text is handled alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -78,7 +78,11 @@ class Words(NamedTuple):
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of whole texts: ``(first row, UTF-8 bytes, offsets)``; null counts as empty."""
+    """Cut a text column into runs of whole texts: ``(first row, UTF-8 bytes, offsets)``; null counts as empty.
+
+    Arrow keeps the memory of earlier batches for itself. It is given back here, as Python workers outlive their tasks.
+    """
+    pa.default_memory_pool().release_unused()
     if isinstance(texts, pa.ChunkedArray):
         texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], texts.type)
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
