@@ -63,6 +63,24 @@ def test_toxic_texts_are_told_from_clean_ones(spark, odd_docs, no_docs):
     assert {r.predicted for r in toxicity.score_toxicity(texts, unlearned).collect()} == {0}
 
 
+def test_insults_of_a_rare_language_are_learned(spark):
+    """Made-up texts: one toxic text in 25 is in a second language, with an invented insult of its own."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(6000):
+        rare, toxic = i % 50 < 2, i % 2
+        words = [f"{'q' if rare else 'w'}{rng.randint(0, 500)}" for _ in range(40)]
+        if toxic:
+            words[rng.randrange(40)] = "zwackelmop" if rare else rng.choice(["grumpfel", "snorvick"])
+        rows.append((i, " ".join(words), toxic, rare))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int, rare boolean")
+    net = toxicity.learn(texts, texts.where("doc_id % 500 >= 100"), sample_texts=400)
+    found = toxicity.score_toxicity(texts.where("doc_id % 500 < 100"), net).toPandas()
+    for rare in (True, False):
+        own = found[found.rare == rare]
+        assert (own.predicted[own.toxic == 1].mean(), own.predicted[own.toxic == 0].mean()) == pytest.approx((1, 0), abs=0.1)
+
+
 def odd_vectors(spark):
     """Made-up vectors: clusters of near copies, many equal ones, and vectors that can't be compared."""
     rng = np.random.default_rng(2)
