@@ -81,6 +81,24 @@ def test_insults_of_a_rare_language_are_learned(spark):
         assert (own.predicted[own.toxic == 1].mean(), own.predicted[own.toxic == 0].mean()) == pytest.approx((1, 0), abs=0.1)
 
 
+def test_long_texts_are_learned_and_judged_whole(spark):
+    """Made-up texts: the toxic ones have an invented insult at the start only, and most texts a milder word here and there."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(600):
+        toxic = int(i % 4 == 0)
+        words = [f"w{rng.randint(0, 800)}" for _ in range(3000)]
+        for k in range(0, len(words), 400):
+            words[k + rng.randrange(50)] = "dunderlich" if rng.random() < (0.9 if toxic else 0.3) else "w1"
+        if toxic:
+            words[rng.randrange(30)] = "grumpfel"
+        rows.append((i, " ".join(words), toxic))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    net = toxicity.learn(texts, texts.where("doc_id % 5 <> 0"))
+    found = toxicity.score_toxicity(texts.where("doc_id % 5 = 0"), net).toPandas()
+    assert (found.predicted[found.toxic == 1].mean(), found.predicted[found.toxic == 0].mean()) == pytest.approx((1, 0), abs=0.05)
+
+
 def odd_vectors(spark):
     """Made-up vectors: clusters of near copies, many equal ones, and vectors that can't be compared."""
     rng = np.random.default_rng(2)
