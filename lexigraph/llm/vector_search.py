@@ -3,7 +3,8 @@
 A tree of cluster centres is fitted on a bounded sample, and every vector is stored in the leaf that it reaches from the
 root. A query walks the tree through a priority queue: the branch whose ball can hold the largest inner product is opened
 first, so leaves come out in the order of their promise. How many leaves a query visits is calibrated: for a sample of
-queries the true neighbours are found by brute force, and the visits are widened until the sample finds enough of them.
+queries the true neighbours are found by brute force, and the visits are widened until the sample finds enough of them. A
+query whose leaves hold too few vectors for a full answer visits more.
 
 Spark joins queries and vectors on the leaf. Leaves are stored in chunks of bounded size, so that a leaf of very many equal
 vectors is spread over tasks.
@@ -54,17 +55,21 @@ class Tree(NamedTuple):
             open_ = open_[[len(self.children[node]) > 0 for node in at[open_]]]
         return self.leaf[at]
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, best bin first."""
+    def visits(self, query: np.ndarray, count: int, sizes: np.ndarray, least: int = 0) -> list[int]:
+        """The first ``count`` leaves for a query, best bin first, and more until they hold ``least`` vectors.
+
+        ``sizes`` holds the number of vectors in each leaf.
+        """
         promise = self.centres @ query + self.radii * np.linalg.norm(query)
-        queue, found = [(-promise[0], 0)], []
-        while queue and len(found) < most:
+        queue, found, held = [(-promise[0], 0)], [], 0
+        while queue and (len(found) < count or held < least):
             _, node = heapq.heappop(queue)
             if len(self.children[node]):
                 for child in self.children[node].tolist():
                     heapq.heappush(queue, (-promise[child], child))
             else:
                 found.append(int(self.leaf[node]))
+                held += sizes[found[-1]]
         return found
 
 
@@ -183,6 +188,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
               .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.floor(F.col("count") / CHUNK) + 1).cast("int")).drop("count"))
     stored = write_table(stored, "vector_search/leaves")
     chunks = stored.select(F.col("leaf").alias("leaf"), F.col("chunk").alias("chunk")).distinct()
+    held = np.zeros(len(tree.leaf), np.int64)
+    for row in stored.groupBy("leaf").count().collect():
+        held[row[0]] = row[1]
 
     # Brute force for the trials: each task compares its own vectors with all trial queries, which are few.
     asked = queries.count()
@@ -201,7 +209,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     def walk(batches):
         for batch in batches:
-            found = [shared.value.visits(q, visits) for q in matrix(batch["embedding"])]
+            found = [shared.value.visits(q, visits, held, k + 1) for q in matrix(batch["embedding"])]
             rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
             leaf = pa.array([leaf for x in found for leaf in x], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).columns, leaf], [*batch.schema.names, "leaf"])
@@ -216,7 +224,7 @@ def _widen(tree: Tree, trials: pa.Table, truth, recall: float) -> int:
     """The leaves to visit so that the trial queries find the wanted share of their true neighbours."""
     if not len(truth):
         return len(tree.leaf)
-    order = {q: {leaf: n for n, leaf in enumerate(tree.visits(v, len(tree.leaf)), 1)}
+    order = {q: {leaf: n for n, leaf in enumerate(tree.visits(v, len(tree.leaf), np.zeros(len(tree.leaf))), 1)}
              for q, v in zip(trials["query_id"].to_pylist(), matrix(trials["embedding"]))}
     needed = np.sort([order[q][leaf] for q, leaf in zip(truth["query_id"], truth["leaf"])])
     return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))])

@@ -136,6 +136,20 @@ def test_search_finds_the_nearest_vectors(spark, monkeypatch):
     assert vector_search.nearest(vectors.where("vec_id < 3"), vectors.where("vec_id = 0")).count() == 2
 
 
+def test_outliers_get_as_many_neighbours_as_others(spark, monkeypatch):
+    """Made-up vectors: three outliers have a leaf of their own, and one visit is enough for nearly all queries."""
+    rng = np.random.default_rng(4)
+    made = np.concatenate([rng.normal(0, 0.1, (200, 4)) + [1, 0, 0, 0], rng.normal(0, 0.1, (3, 4)) + [0, 9, 0, 0]])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<float>")
+    none = np.zeros(0, np.int64)
+    tree = vector_search.Tree(np.array([[0.5, 4, 0, 0], [1, 0, 0, 0], [0, 9, 0, 0]]), np.array([5, 0.3, 0.3]), [np.array([1, 2]), none, none],
+                              np.array([-1, 0, 1]))
+    monkeypatch.setattr(vector_search, "fit_tree", lambda *_: tree)
+    monkeypatch.setattr(vector_search, "_widen", lambda *_: 1)
+    found = vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0 or vec_id >= 200"), 20)
+    assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys([*range(0, 200, 20), 200, 201, 202], 20)
+
+
 @pytest.mark.parametrize("block", [2048, 50])
 def test_linked_vectors_are_those_of_a_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vector_duplicates, "BLOCK", block)
