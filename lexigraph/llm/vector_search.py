@@ -7,7 +7,8 @@ queries the true neighbours are found by brute force, and the visits are widened
 query whose leaves hold too few vectors for a full answer visits more.
 
 Spark joins queries and vectors on the leaf. Leaves are stored in chunks of bounded size, so that a leaf of very many equal
-vectors is spread over tasks.
+vectors is spread over tasks. The queries of a leaf are dealt into blocks in the same way, and each chunk is copied to every
+block of its leaf.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ SAMPLE, TRIALS = 20_000, 200
 BRANCHES, LEAF = 16, 4000
 #: Leaves of the largest tree. More vectors make larger leaves.
 MOST_LEAVES = 4096
-#: Vectors of a leaf that one task compares at once.
+#: Vectors of a leaf, and queries, that one task compares at once, on average at most.
 CHUNK = 4096
 #: Share of the true neighbours that the calibrating queries must find.
 RECALL = 0.95
@@ -214,8 +215,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
             leaf = pa.array([leaf for x in found for leaf in x], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).columns, leaf], [*batch.schema.names, "leaf"])
 
-    walks = queries.mapInArrow(walk, "query_id long, embedding array<float>, leaf long").join(F.broadcast(chunks), "leaf")
-    found = (walks.groupBy("leaf", "chunk").cogroup(stored.groupBy("leaf", "chunk"))
+    walks = queries.mapInArrow(walk, "query_id long, embedding array<float>, leaf long")
+    blocks = F.broadcast(walks.groupBy("leaf").agg((F.floor(F.count("*") / CHUNK) + 1).cast("int").alias("blocks")))  # a row for each leaf
+    walks = (walks.join(F.broadcast(chunks), "leaf").join(blocks, "leaf")
+             .withColumn("block", F.pmod(F.xxhash64("query_id", F.lit(2)), "blocks").cast("int")).drop("blocks"))
+    copies = stored.join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    found = (walks.groupBy("leaf", "chunk", "block").cogroup(copies.groupBy("leaf", "chunk", "block"))
              .applyInArrow(lambda asked, held: best_of(asked, held, k), "query_id long, vec_id long, score double"))
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 

@@ -150,6 +150,23 @@ def test_outliers_get_as_many_neighbours_as_others(spark, monkeypatch):
     assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys([*range(0, 200, 20), 200, 201, 202], 20)
 
 
+def test_tasks_compare_a_bounded_number_of_queries(spark, monkeypatch):
+    best_of = vector_search.best_of
+
+    def bounded(queries, vectors, k):
+        assert len(queries) <= 200 and len(vectors) <= 1000
+        return best_of(queries, vectors, k)
+
+    vectors = odd_vectors(spark)
+    whole = vector_search.nearest(vectors, vectors, 5).toPandas()
+    monkeypatch.setattr(vector_search, "TRIALS", 20)
+    monkeypatch.setattr(vector_search, "CHUNK", 100)
+    monkeypatch.setattr(vector_search, "best_of", bounded)
+    cut = vector_search.nearest(vectors, vectors, 5).toPandas()
+    order = ["query_id", "rank"]
+    assert cut.sort_values(order, ignore_index=True).equals(whole.sort_values(order, ignore_index=True))
+
+
 @pytest.mark.parametrize("block", [2048, 50])
 def test_linked_vectors_are_those_of_a_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vector_duplicates, "BLOCK", block)
