@@ -7,6 +7,7 @@ texts costs a few NumPy passes over its bytes and no Python work per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once. A longer text is handled alone.
 SLICE_BYTES = 1 << 18
 
+#: Words of more bytes get a cryptographic hash, as long words can be made up to have the same running sums.
+LONG_WORD = 64
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -116,7 +120,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     powers, inverses = _powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        told = values[data[starts[i] : ends[i]]].tobytes()
+        hashes[i] = int.from_bytes(hashlib.blake2b(told, digest_size=8).digest(), "little")
+    return hashes
 
 
 def words(texts: pa.Array, separator: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, Words]]:

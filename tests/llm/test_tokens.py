@@ -23,6 +23,10 @@ def texts(spark, odd_docs):
     rng = random.Random(3)
     parts = ["'", "'s", "'ll", "re", " ", "  ", "\n", "\t", "1", "²", "é", "中", "!", "--", "aaa", "the", "😀", "\u0085", "<|endoftext|>"]
     made = [(1000 + i, "".join(rng.choice(parts) for _ in range(rng.randint(0, 25)))) for i in range(2000)]
+    # Words of two letters whose running sums are the same, though they differ.
+    for power in (10, 11, 12):
+        word = "".join("ab"[i.bit_count() % 2] for i in range(1 << power))
+        made.append((5000 + power, f" {word} {word.translate(str.maketrans('ab', 'ba'))}"))
     return odd_docs.select("doc_id", "text").unionByName(spark.createDataFrame(made, "doc_id long, text string"))
 
 
