@@ -200,7 +200,8 @@ def align(data: np.ndarray, offsets: np.ndarray, found: Pretokens, first: ByteTo
     raw, begins = told.tobytes(), begins[cuts]
     groups = [hashlib.sha256(raw[s : e - 1]).hexdigest() if e > s else "" for s, e in zip(begins[:-1], begins[1:])]
     # Between two neighbouring cuts of either side lies one link.
-    pieces = np.union1d(at_a, at_b)
+    pieces = np.sort(np.concatenate([at_a, at_b]), kind="stable")
+    pieces = pieces[np.diff(pieces, append=-1) != 0]
     links = a[np.searchsorted(at_a, pieces)] << 32 | b[np.searchsorted(at_b, pieces)]
     n_groups = np.diff(cuts)
     return Aligned(n_a, n_b, n_groups, n_a + n_b - n_groups, groups, links)
