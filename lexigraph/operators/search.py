@@ -187,7 +187,11 @@ def cosine_search(qvec: DataFrame, post: DataFrame, norms: DataFrame, id_col: st
     are already matched as the query has matches, so they always supply the
     lowest-id zero scorers needed. Zero-norm queries give no rows.
     """
-    scores = cosine_scores(qvec, post, norms, id_col)
+    return best_documents(cosine_scores(qvec, post, norms, id_col), qvec, norms, id_col, k, pad)
+
+
+def best_documents(scores: DataFrame, qvec: DataFrame, norms: DataFrame, id_col: str, k: int = 10, pad: bool = True) -> DataFrame:
+    """``(query_id, rank, id, score)`` from scores that hold at least the ``k`` best of every query; see :func:`cosine_search`."""
     if pad:
         qnorm = qvec.groupBy("query_id").agg(F.sum(F.col("weight") ** 2).alias("q2"))
         live_queries = qnorm.where(F.col("q2") > 0).select("query_id")

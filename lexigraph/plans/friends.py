@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.functions.hashing import seeded_bucket
 from lexigraph.operators import graph as G
+from lexigraph.operators.circles import circles, friendships
 from lexigraph.plans.store import cut_lineage, read_changes, write_changes, write_table
 from lexigraph.sources.tables import read_table
 from lexigraph.sources.text_files import read_friend_lines
@@ -133,6 +134,11 @@ def friend_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.influence(e, G.graph_nodes(lines, e))
 
 
+def friend_circles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(user_id, friends, triangles, closeness)``: how many of a user's friends are friends with each other."""
+    return circles(friendships(_edges(spark, base_dir)))
+
+
 # -- incremental adjacency ----------------------------------------------------
 
 ADJACENCY_SCHEMA = "user_id bigint, friends array<bigint>"

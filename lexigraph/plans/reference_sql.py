@@ -109,6 +109,8 @@ MULTI_TERM_COSINE_SCORES = f"WITH {_PLOT_INDEX}, {_MULTI} SELECT query_id, movie
 
 MULTI_TERM_SEARCH = f"WITH {_PLOT_INDEX}, {_MULTI} SELECT * FROM multi_out"
 
+MULTI_TERM_SEARCH_BLOCKS = MULTI_TERM_SEARCH
+
 SEARCH_RUN_ALL = f"""WITH {_PLOT_INDEX}, {_SINGLE}, {_MULTI}
 SELECT 'single' AS kind, query_id, rank, movie_id, title, score FROM single_out
 UNION ALL
@@ -164,6 +166,19 @@ SELECT CAST(rank AS INTEGER) AS rank, entity, CAST(mentions AS BIGINT) AS mentio
 ENTITY_COUNTS_STREAM = f"""WITH {_MENTIONS}
 SELECT entity, CAST(count(*) AS BIGINT) AS mentions FROM mentions GROUP BY entity"""
 
+ENTITY_TRUE_NAMES = rf"""WITH stops AS (SELECT word FROM stop_words),
+words AS (SELECT unnest(regexp_extract_all(line, '\p{{L}}+')) AS w FROM book_lines),
+ordinary AS (SELECT lower(w) AS word FROM words GROUP BY lower(w)
+             HAVING count(*) FILTER (WHERE regexp_full_match(w, '\p{{Ll}}+'))
+                    > count(*) FILTER (WHERE regexp_full_match(w, '\p{{Lu}}\p{{Ll}}+'))
+             UNION SELECT word FROM stops),
+runs AS (SELECT book_id, string_split(run, ' ') AS parts, n FROM (
+    SELECT book_id, unnest(regexp_extract_all(line, '{_CAPITALISED_RUN}')) AS run, 1 AS n FROM book_lines)),
+places AS (SELECT DISTINCT parts, unnest(range(1, len(parts) + 1)) AS i FROM runs),
+kept AS (SELECT parts, min(i) AS first FROM places WHERE lower(parts[i]) NOT IN (SELECT word FROM ordinary) GROUP BY parts)
+SELECT book_id, array_to_string(parts[first:], ' ') AS entity, CAST(sum(n) AS BIGINT) AS mentions
+FROM runs JOIN kept USING (parts) GROUP BY ALL"""
+
 BOOK_LINES_FILE_READ = "SELECT book_id, line_no, line FROM book_lines"
 
 # -- friends ----------------------------------------------------------------
@@ -225,6 +240,18 @@ SELECT l.user_id, l.friend_id,
 FROM links l
 WHERE NOT EXISTS (SELECT 1 FROM edges r WHERE r.user_id = l.friend_id AND r.friend_id = l.user_id)"""
 
+FRIEND_CIRCLES = f"""WITH {_EDGES},
+listed AS (SELECT DISTINCT user_id, friend_id FROM edges WHERE user_id <> friend_id),
+links AS (SELECT a.user_id, a.friend_id FROM listed a JOIN listed b ON a.user_id = b.friend_id AND a.friend_id = b.user_id),
+sizes AS (SELECT user_id, count(*) AS friends FROM links GROUP BY user_id),
+closed AS (SELECT a.user_id, count(*) // 2 AS triangles
+           FROM links a JOIN links b ON b.user_id = a.friend_id
+           JOIN links c ON c.user_id = b.friend_id AND c.friend_id = a.user_id
+           GROUP BY a.user_id)
+SELECT user_id, friends, coalesce(triangles, 0) AS triangles,
+       CASE WHEN friends > 1 THEN coalesce(triangles, 0) / (friends * (friends - 1) / 2) ELSE 0 END AS closeness
+FROM sizes LEFT JOIN closed USING (user_id)"""
+
 FRIEND_COMPONENTS = f"""WITH RECURSIVE {_EDGES},
 nodes AS (SELECT user_id AS node_id FROM friend_lists UNION SELECT friend_id FROM edges),
 links AS (SELECT user_id AS a, friend_id AS b FROM edges UNION SELECT friend_id, user_id FROM edges),

@@ -14,6 +14,8 @@ from lexigraph.functions.arrays import unnest
 from lexigraph.functions.ranking import rank_within, score_desc
 from lexigraph.functions.text import StopWords, search_tokens
 from lexigraph.operators import search as S
+from lexigraph.operators.phrases import phrase_hits
+from lexigraph.operators.skipping import best_scores, of_terms, store_blocks
 from lexigraph.operators.spelling import suggestions
 from lexigraph.plans.store import write_table
 from lexigraph.sources.tables import ensure_parallelism, read_table
@@ -170,6 +172,22 @@ def search_run_all(spark: SparkSession, base_dir: str) -> DataFrame:
                           read_table(spark, base_dir, "search_queries"), _stops(spark, base_dir))
 
 
+def multi_term_search_blocks(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The results of :func:`multi_term_search`, from an index that a search reads in part.
+
+    Postings are stored in blocks by term. A search opens the blocks of its own terms, and of these only the ones that hold
+    enough weight to reach its top ten. Meant for large corpora that are indexed once and searched often.
+    """
+    stops = _stops(spark, base_dir)
+    index = stored_index(read_table(spark, base_dir, "movie_plots"), stops)
+    norms = write_table(S.document_norms(index["postings"], "movie_id"), "plot_norms")
+    blocks = store_blocks(index["postings"], norms, "movie_id")
+    vectors = write_table(S.query_vectors(_queries_of_kind(spark, base_dir, "multi"), index["idf"], stops), "query_vectors")
+    hits = S.best_documents(best_scores(vectors, of_terms(blocks, vectors), "movie_id", k), vectors, norms, "movie_id", k)
+    return (S.attach_titles(hits, latest_movie_titles(spark, base_dir))
+            .select("query_id", "rank", "movie_id", "title", "score"))
+
+
 def search_files(spark: SparkSession, plots: str, meta: str, queries: str, stops: StopWords | None = None) -> DataFrame:
     """Answer a query file from text files of plots and metadata; without a stop list, Spark's English one is used."""
     docs, dropped = read_documents(spark, plots)
@@ -196,6 +214,24 @@ def plot_similar_by_query_log(spark: SparkSession, base_dir: str, k: int = 10) -
             .select("log_id", "rank", "movie_id", "title", "score"))
 
 
+def plot_phrase_search(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """``(log_id, rank, movie_id, title, hits)``: the plots that hold the words of a logged search as a phrase most often.
+
+    Searches of one word are left out. Stop words neither count nor separate, in searches and plots alike.
+    """
+    stops = _stops(spark, base_dir)
+    log = ensure_parallelism(read_table(spark, base_dir, "query_log"))
+    log = write_table(log.select("log_id", search_tokens(F.col("query"), stops).alias("words")).where(F.size("words") > 1),
+                      "query_log_phrases")
+    phrases = write_table(log.select("words").distinct()
+                          .select(F.monotonically_increasing_id().alias("phrase_id"), "words"), "phrases")
+    plots = S.tokenize(S.corpus_rows(_plots(spark, base_dir), "summary"), "movie_id", "summary", stops)
+    hits = phrase_hits(plots.withColumnRenamed("tokens", "words"), "movie_id", phrases)
+    best = rank_within(hits, ["phrase_id"], [F.col("hits").desc(), F.col("movie_id")], k)
+    titled = S.attach_titles(best, latest_movie_titles(spark, base_dir))
+    return log.join(phrases, "words").join(titled, "phrase_id").select("log_id", "rank", "movie_id", "title", "hits")
+
+
 def query_spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(term, searches, suggestion, distance)``: for each searched word that no plot holds, the plot word probably meant.
 
