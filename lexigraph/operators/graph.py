@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.functions.arrays import unnest
 from lexigraph.functions.ranking import rank_within
-from lexigraph.plans.store import cut_lineage
+from lexigraph.plans.store import cut_lineage, write_table
 
 DIGITS = r"^[0-9]+$"
 #: Users whose hop distances are reported by default: the popular accounts.
@@ -107,9 +107,10 @@ def salted_path_join(first: DataFrame, second: DataFrame,
     every pair meets in exactly one cell and each cell yields about
     ``paths_per_task`` rows. The grid's shape minimises the copies
     (``n_in * g_out + n_out * g_in``), which stay far below the rows the via
-    yields. Other vias join as usual. The table of split vias is small (a via
-    needs more than ``sqrt(paths_per_task)`` rows on one side to be split) and
-    the optimizer broadcasts it when its runtime size allows.
+    yields. Other vias join as usual. The table of split vias is written first:
+    it is small (a via needs more than ``sqrt(paths_per_task)`` rows on one side
+    to be split), and knowing that, Spark sends it to the rows. So no task has to
+    hold all rows of a popular via before they are spread.
     """
     sides = (first.select("via_id", F.lit(1).alias("_i"), F.lit(0).alias("_o"))
              .unionByName(second.select("via_id", F.lit(0).alias("_i"), F.lit(1).alias("_o"))))
@@ -117,10 +118,12 @@ def salted_path_join(first: DataFrame, second: DataFrame,
     cells = F.ceil(F.col("_in").cast("double") * F.col("_out") / F.lit(float(paths_per_task)))
     g_out = F.least(F.col("_cells"), F.greatest(F.lit(1), F.ceil(
         F.sqrt(F.col("_cells") * F.col("_out") / F.col("_in")))))
-    splits = (fans.select("via_id", "_in", "_out", cells.alias("_cells"))
-              .where(F.col("_cells") > 1)
-              .withColumn("_go", g_out.cast("bigint"))
-              .select("via_id", "_go", F.ceil(F.col("_cells") / F.col("_go")).cast("bigint").alias("_gi")))
+    splits = write_table(
+        fans.select("via_id", "_in", "_out", cells.alias("_cells")).where(F.col("_cells") > 1)
+        .withColumn("_go", g_out.cast("bigint"))
+        .select("via_id", "_go", F.ceil(F.col("_cells") / F.col("_go")).cast("bigint").alias("_gi")), "split_vias")
+    if splits.isEmpty():
+        return first.join(second, "via_id")
 
     def cell_of(df: DataFrame, grid: str) -> Column:
         return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col(grid))
