@@ -150,5 +150,5 @@ def apply_friend_batch(spark: SparkSession, home: str, batch_lines: DataFrame) -
     The list of every user with lines in the batch is replaced by the combined batch lines; other users keep theirs.
     Only the users of the batch are written, and applying a batch twice gives the same table.
     """
-    write_changes(G.adjacency(batch_lines), home)
+    write_changes(G.adjacency(batch_lines), home, keys=["user_id"])
     return read_changes(spark, home, ["user_id"], ADJACENCY_SCHEMA)

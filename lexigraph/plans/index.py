@@ -11,8 +11,8 @@ the batch; document frequencies change only where
 a movie gains a term it did not hold. Because ``N`` changes with every batch,
 every idf changes, so the postings are re-derived from the updated state.
 Each batch is a new committed version that holds only the counts it changed,
-and the newest count of each key is the current one; re-applying a batch
-already listed in the state changes nothing.
+and the newest count of each key is the current one; old versions are merged
+now and then. Re-applying a batch already listed in the state changes nothing.
 """
 
 from __future__ import annotations
@@ -27,18 +27,18 @@ from lexigraph.plans import store
 STATE_MARKER = "meta/_SUCCESS"
 TF_SCHEMA = "movie_id bigint, term string, tf bigint"
 DF_SCHEMA = "term string, df bigint"
+#: The tables of the state with their keys.
+TABLES = {"tf": (["movie_id", "term"], TF_SCHEMA), "df": (["term"], DF_SCHEMA)}
 META_SCHEMA = "n_docs bigint, batches array<string>"
 
 
 def load_state(spark: SparkSession, home: str) -> dict | None:
-    versions = store.committed_versions(spark, home, STATE_MARKER)
-    if not versions:
+    paths = store.change_paths(spark, home, STATE_MARKER)
+    if not paths:
         return None
-    paths = [store.committed_path(spark, home, v, STATE_MARKER) for v in versions]
     meta = spark.read.schema(META_SCHEMA).parquet(f"{paths[-1]}/meta").first()
     return {
-        "tf": store.newest_rows(spark, [f"{p}/tf" for p in paths], ["movie_id", "term"], TF_SCHEMA),
-        "df": store.newest_rows(spark, [f"{p}/df" for p in paths], ["term"], DF_SCHEMA),
+        **{name: store.newest_rows(spark, [f"{p}/{name}" for p in paths], *of) for name, of in TABLES.items()},
         "n_docs": int(meta["n_docs"]),
         "batches": list(meta["batches"]),
     }
@@ -49,7 +49,9 @@ def _save_state(spark: SparkSession, home: str, tf: DataFrame, df: DataFrame,
     version, path = store.new_attempt(spark, home, marker=STATE_MARKER)
     tf.withColumn("version", F.lit(version).cast("bigint")).write.parquet(f"{path}/tf")
     df.withColumn("version", F.lit(version).cast("bigint")).write.parquet(f"{path}/df")
-    spark.createDataFrame([(n_docs, batches)], META_SCHEMA).coalesce(1).write.parquet(f"{path}/meta")
+    meta = spark.createDataFrame([(n_docs, batches)], META_SCHEMA)
+    meta.coalesce(1).write.parquet(f"{path}/meta")
+    store.merge_changes(spark, home, TABLES, STATE_MARKER, meta)
 
 
 def postings_of(state: dict) -> DataFrame:

@@ -14,7 +14,9 @@ indexes) are kept as numbered versions ``v00000001, v00000002, ...``; each
 write attempt of a version goes into its own folder, and a version counts
 once an attempt is committed (Spark's ``_SUCCESS`` marker exists), so a failed
 write is ignored and simply retried. A version of a table updated by key holds
-only the rows that changed, so what a batch writes follows its own size.
+only the rows that changed, so what a batch writes follows its own size. Every
+``MERGE_AFTER`` versions the current rows are written once more as a whole, so
+that readers never have to put many versions together.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STORE_CONF = "spark.lexigraph.store"
+#: Versions of changes after which the whole table is written again.
+MERGE_AFTER = 10
 
 
 def store_root(spark: SparkSession) -> str:
@@ -91,15 +95,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _attempts(spark: SparkSession, version_dir: str, marker: str) -> list[str]:
-    """Committed attempt folders of one version, in name order."""
+def _attempts(spark: SparkSession, version_dir: str, marker: str, prefix: str = "a-") -> list[str]:
+    """Committed attempt folders of one version, in name order; ``prefix`` ``m-`` gives those that hold all rows."""
     fs, jpath = _fs(spark, version_dir)
     if not fs.exists(jpath):
         return []
     jvm = spark.sparkContext._jvm
     done = []
     for status in fs.listStatus(jpath):
-        if status.isDirectory() and status.getPath().getName().startswith("a-"):
+        if status.isDirectory() and status.getPath().getName().startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
                 done.append(status.getPath().toString())
     return sorted(done)
@@ -143,26 +147,60 @@ def new_attempt(spark: SparkSession, home: str, version: int | None = None,
     return version, f"{version_path(home, version)}/a-{uuid.uuid4().hex[:12]}"
 
 
-def write_changes(df: DataFrame, home: str, version: int | None = None) -> None:
-    """Commit the new and changed rows of a table as version ``version`` (default: the next one)."""
-    version, path = new_attempt(df.sparkSession, home, version)
+def write_changes(df: DataFrame, home: str, version: int | None = None, keys: list[str] | None = None) -> None:
+    """Commit the new and changed rows of a table as version ``version`` (default: the next one).
+
+    With ``keys``, the columns that tell rows apart, old versions are merged when there are many.
+    """
+    spark = df.sparkSession
+    version, path = new_attempt(spark, home, version)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     df.withColumn("version", F.lit(version).cast("bigint")).write.mode("errorifexists").parquet(path)
+    if keys:
+        merge_changes(spark, home, {"": (keys, schema)})
+
 
+def change_paths(spark: SparkSession, home: str, marker: str = "_SUCCESS") -> list[str]:
+    """The folders that the current state is made of, oldest first: the last merged one and all later changes."""
+    paths = []
+    for version in reversed(committed_versions(spark, home, marker)):
+        merged = _attempts(spark, version_path(home, version), marker, "m-")
+        if merged:
+            return [merged[0], *reversed(paths)]
+        paths.append(committed_path(spark, home, version, marker))
+    return paths[::-1]
 
-def newest_rows(spark: SparkSession, paths: list[str], keys: list[str], schema: str) -> DataFrame:
+
+def merge_changes(spark: SparkSession, home: str, tables: dict[str, tuple[list[str], str]], marker: str = "_SUCCESS",
+                  meta: DataFrame | None = None) -> None:
+    """Write the newest row of every key as a whole, where more than ``MERGE_AFTER`` folders hold them.
+
+    ``tables`` names the subfolders with their keys and schemas. ``meta`` is written last where a state has one.
+    """
+    paths = change_paths(spark, home, marker)
+    if len(paths) <= MERGE_AFTER:
+        return
+    target = f"{version_path(home, committed_versions(spark, home, marker)[-1])}/m-{uuid.uuid4().hex[:12]}"
+    folder = lambda path, name: f"{path}/{name}" if name else path
+    for name, (keys, schema) in tables.items():
+        newest_rows(spark, [folder(p, name) for p in paths], keys, schema, True).write.parquet(folder(target, name))
+    if meta is not None:
+        meta.coalesce(1).write.parquet(f"{target}/meta")
+
+
+def newest_rows(spark: SparkSession, paths: list[str], keys: list[str], schema: str, with_version: bool = False) -> DataFrame:
     """The table that the changes under ``paths`` add up to: of every key, the row with the highest version."""
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(f"{schema}, version bigint").parquet(*paths)
-    columns = rows.drop("version").columns
+    columns = rows.columns if with_version else rows.drop("version").columns
     values = F.struct(*[c for c in columns if c not in keys])
     return rows.groupBy(*keys).agg(F.max_by(values, "version").alias("_row")).select(*keys, "_row.*").select(*columns)
 
 
 def read_changes(spark: SparkSession, home: str, keys: list[str], schema: str) -> DataFrame:
     """The current state of a table written by :func:`write_changes`."""
-    paths = [committed_path(spark, home, v) for v in committed_versions(spark, home)]
-    return newest_rows(spark, paths, keys, schema)
+    return newest_rows(spark, change_paths(spark, home), keys, schema)
 
 
 def write_version(df: DataFrame, home: str, version: int | None = None) -> DataFrame:

@@ -132,7 +132,7 @@ def run_spam_bursts(spark: SparkSession, source: str, model_home: str, stops: St
         _Bursts(), "sender string, started bigint, alerted bigint, ended bigint, messages bigint", "Update", "EventTime")
     times = [F.timestamp_micros(c).alias(f"{c}_at") for c in ("started", "alerted", "ended")]
     writer = bursts.select("sender", *times, "messages").writeStream.outputMode("update").foreachBatch(
-        store_changes(f"{home}/bursts", BURSTS))
+        store_changes(f"{home}/bursts", BURSTS, ["sender", "started_at"]))
     run_to_completion(writer, f"{checkpoint}/bursts")
     return store.read_changes(spark, f"{home}/bursts", ["sender", "started_at"], BURSTS).where("messages > 0")
 
