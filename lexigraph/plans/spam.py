@@ -19,6 +19,7 @@ from lexigraph.operators import classify as C
 from lexigraph.operators import evaluate as E
 from lexigraph.operators import messages as M
 from lexigraph.operators import search as S
+from lexigraph.operators.weekly import learn_weekly
 from lexigraph.plans.store import write_table
 from lexigraph.sources.tables import ensure_parallelism, read_table
 
@@ -266,6 +267,19 @@ def spam_reasons(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     return ranked.select("msg_id", "rank", "token", "contribution")
 
 
+def spam_weekly_learning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(week_start, n_train, tp, fp, tn, fn, precision, recall, f1)``: a filter that learns weekly, tested on each new week."""
+    return learn_weekly(C.labelled_messages(_sms(spark, base_dir)), _stops(spark, base_dir))
+
+
+def spam_cutoff_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(percent, cutoff, flagged, precision, recall)``: what blocking more or fewer of the test messages costs."""
+    run = SpamRun(spark, base_dir, materialize=True)
+    scores = run.test_scores().groupBy("msg_id").pivot("label", list(C.LABELS)).agg(F.first("score"))
+    margins = run.test_msgs.join(scores, "msg_id").select("label", F.round(F.col("spam") - F.col("ham"), 6).alias("margin"))
+    return E.cutoff_curve(write_table(margins.where("margin is not null"), "spam_margins"))
+
+
 def spam_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
     """Five-fold quality of the classifier, all folds trained and tested in one plan.
 
