@@ -35,6 +35,12 @@ def plot_index(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return S.build_index(_plots(spark, base_dir), "movie_id", "summary", _stops(spark, base_dir))
 
 
+def _stored(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The stored index, for jobs that need postings: their join with the idf then meets written tables, so that Spark can
+    send out the smaller one or split the most common terms."""
+    return stored_index(read_table(spark, base_dir, "movie_plots"), _stops(spark, base_dir))
+
+
 def plot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean plot table: rows with text; rows without go to a quarantine."""
     plots = read_table(spark, base_dir, "movie_plots")
@@ -71,18 +77,17 @@ def plot_idf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def plot_tfidf_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the postings and store them for later searches."""
-    post = plot_index(spark, base_dir)["postings"]
-    return write_table(post.select("movie_id", "term", "tf", "idf", "weight"), "plot_postings")
+    return _stored(spark, base_dir)["postings"].select("movie_id", "term", "tf", "idf", "weight")
 
 
 def plot_document_norms(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(movie_id, n_terms, norm)``: distinct terms and L2 norm of each plot vector."""
-    return S.document_norms(plot_index(spark, base_dir)["postings"], "movie_id")
+    return S.document_norms(_stored(spark, base_dir)["postings"], "movie_id")
 
 
 def plot_top_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(movie_id, rank, term, weight)``: the five heaviest terms of each plot (keywords)."""
-    return S.top_terms(plot_index(spark, base_dir)["postings"], "movie_id", k=5)
+    return S.top_terms(_stored(spark, base_dir)["postings"], "movie_id", k=5)
 
 
 def latest_movie_titles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,8 +122,7 @@ def _multi(index: dict[str, DataFrame], queries: DataFrame, titles: DataFrame, s
 
 def single_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten plots by TF-IDF weight for each single-term query, with titles."""
-    post = write_table(plot_index(spark, base_dir)["postings"], "plot_postings")
-    return write_table(_single(post, _queries_of_kind(spark, base_dir, "single"),
+    return write_table(_single(_stored(spark, base_dir)["postings"], _queries_of_kind(spark, base_dir, "single"),
                                latest_movie_titles(spark, base_dir)), "single_term_results")
 
 
@@ -131,7 +135,7 @@ def multi_term_query_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multi_term_cosine_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(query_id, movie_id, score)``: cosine of each multi-term query with every plot sharing a weighted term."""
-    index = plot_index(spark, base_dir)
+    index = _stored(spark, base_dir)
     qvec = S.query_vectors(_queries_of_kind(spark, base_dir, "multi"), index["idf"],
                            _stops(spark, base_dir))
     post = index["postings"]
@@ -140,7 +144,7 @@ def multi_term_cosine_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multi_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten plots by cosine similarity per multi-term query, padded with zeros."""
-    index = plot_index(spark, base_dir)
+    index = _stored(spark, base_dir)
     return write_table(_multi(index, _queries_of_kind(spark, base_dir, "multi"), latest_movie_titles(spark, base_dir),
                               _stops(spark, base_dir)), "multi_term_results")
 
@@ -289,7 +293,7 @@ def similar_plots(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For every movie, the ``k`` other movies whose plot vectors are most cosine-similar."""
     from lexigraph.operators.similarity import top_k_similar
 
-    unit = write_table(plot_unit_vectors(plot_index(spark, base_dir)["postings"]), "plot_unit_vectors")
+    unit = write_table(plot_unit_vectors(_stored(spark, base_dir)["postings"]), "plot_unit_vectors")
     top = top_k_similar(unit, "movie_id", "term", "w", k=k)
     return write_table(top.select(F.col("id").alias("movie_id"), "rank",
                                   F.col("other_id").alias("similar_id"), "score"), "similar_plots")
