@@ -35,7 +35,9 @@ from lexigraph.sources.tables import read_table
 #: The second tokenizer's file.
 PIECES = "piece_bpe_32k.model"
 #: Text bytes in a block of documents. A longer text makes a larger block.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+#: Rows of a batch that are handled at once, which bounds the memory beside the block's.
+ROWS = 1000
 
 _SPACE = "▁"
 #: Stands for the tokens of a stretch of text that its pieces don't give back.
@@ -238,7 +240,7 @@ def aligned_blocks(docs: DataFrame, first: str, second: bytes, block_bytes: int
     def run(batches):
         one, two = tokenizers(*shared.value)
         block, held, ids, parts = TaskContext.get().partitionId() << 32, 0, [], []
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             spaced = pc.binary_join_element_wise(" ", pc.fill_null(batch["text"], ""), "")
             for (row, data, offsets), found in zip(text_slices(spaced), pretokens(spaced)):
                 ids.append(batch["doc_id"].slice(row, len(offsets) - 1))
