@@ -18,6 +18,7 @@ from lexigraph.functions.ranking import rank_within
 from lexigraph.functions.text import StopWords
 from lexigraph.operators import classify as C
 from lexigraph.plans import store
+from lexigraph.session import DEFAULT_CONF
 from lexigraph.streaming.jobs import _stream, _table_glob, load_model, train_and_save
 from lexigraph.streaming.results import run_to_completion, store_changes
 
@@ -133,7 +134,14 @@ def run_spam_bursts(spark: SparkSession, source: str, model_home: str, stops: St
     times = [F.timestamp_micros(c).alias(f"{c}_at") for c in ("started", "alerted", "ended")]
     writer = bursts.select("sender", *times, "messages").writeStream.outputMode("update").foreachBatch(
         store_changes(f"{home}/bursts", BURSTS, ["sender", "started_at"]))
-    run_to_completion(writer, f"{checkpoint}/bursts")
+    # Lists and timers need RocksDB, whatever the session uses for other streams.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, DEFAULT_CONF[provider])
+    try:
+        run_to_completion(writer, f"{checkpoint}/bursts")
+    finally:
+        spark.conf.set(provider, before)
     return store.read_changes(spark, f"{home}/bursts", ["sender", "started_at"], BURSTS).where("messages > 0")
 
 
