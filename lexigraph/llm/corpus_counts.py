@@ -9,6 +9,7 @@ keys at all: it lists the totals in the order of the question.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Text bytes in a block of documents, on average. Sets the memory of a task; a longer text makes a larger block.
 BLOCK_BYTES = 8 << 20
+#: Blocks that exchange counts without a step in between.
+DIRECT = 128
 
 #: For each kind of key: its distinct keys in rising order, and the count of each.
 Counted = list[tuple[np.ndarray, np.ndarray]]
@@ -46,44 +49,79 @@ def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct, np.bincount(place, counts, len(distinct)).astype(np.uint64), place
 
 
-def corpus_totals(blocks: DataFrame, n_buckets: int, count: Callable[[pa.Table], Counted]) -> DataFrame:
-    """Totals over all blocks for the keys that ``count`` finds in each: ``(block, kind, bucket, totals, seen, distinct)``.
+def _questions(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, buckets: range, of: int) -> list[tuple]:
+    """A row for each of the ``buckets``, out of ``of`` equal ranges of keys, with the sorted keys that fall into it."""
+    place = ((keys >> np.uint64(32)) * np.uint64(of)) >> np.uint64(32)
+    cuts = np.searchsorted(place, np.arange(buckets.start, buckets.stop + 1, dtype=np.uint64)).tolist()
+    return [(block, kind, bucket, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
+            for bucket, a, b in zip(buckets, cuts, cuts[1:])]
+
+
+def _asked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of some questions, one after the other, and where each question's keys end."""
+    keys = [np.cumsum(unpack(x.as_buffer(), np.uint64), dtype=np.uint64) for x in table["keys"]]
+    return np.concatenate(keys), np.cumsum([len(x) for x in keys])
+
+
+def _answers(table: pa.Table, totals: np.ndarray, ends: np.ndarray, seen: int, distinct: int) -> pa.Table:
+    """A row for each question, with the totals of its keys in its own order."""
+    kind = np.uint64 if len(totals) and totals.max() >> np.uint64(32) else np.uint32
+    packed = [pack(x) for x in np.split(totals.astype(kind), ends[:-1])]
+    same = lambda value, type_: pa.array([value] * len(table), type_)
+    return pa.table([table["block"], table["kind"], table["bucket"], pa.array(packed, pa.binary()),
+                     same(np.dtype(kind).itemsize, pa.int32()), same(seen, pa.int64()), same(distinct, pa.int64())],
+                    names=["block", "kind", "bucket", "totals", "width", "seen", "distinct"])
+
+
+def corpus_totals(blocks: DataFrame, n_blocks: int, count: Callable[[pa.Table], Counted], direct: int = DIRECT) -> DataFrame:
+    """Totals over all blocks for the keys that ``count`` finds in each: ``(block, kind, bucket, totals, width, seen, distinct)``.
 
     Every block gets one row from every bucket and kind. ``seen`` and ``distinct`` are the bucket's sum of counts and
     its number of keys with a count above zero; added up over a block's rows they describe the whole corpus.
+
+    Up to ``direct`` blocks ask the buckets themselves, which takes a row for each block and bucket. More blocks form
+    crews, about as many as a crew has members: a crew merges its members' questions about a wide range of keys, asks the
+    buckets of that range, and passes the answers on. Rows then grow with the power 1.5 of the blocks, not with their square.
     """
+    crews = 1 if n_blocks <= direct else math.isqrt(n_blocks - 1) + 1
+    wide = n_blocks if crews == 1 else crews
+    narrow = -(-n_blocks // wide)
+    question = pa.schema([("block", pa.int32()), ("kind", pa.int32()), ("bucket", pa.int32()),
+                          ("keys", pa.binary()), ("counts", pa.binary())])
+    questions = "block int, kind int, bucket int, keys binary, counts binary"
+    answers = "block int, kind int, bucket int, totals binary, width int, seen long, distinct long"
+    table_of = lambda rows: pa.table([pa.array(x, t) for x, t in zip(zip(*rows), question.types)], schema=question)
 
     def ask(table: pa.Table) -> pa.Table:
-        rows = []
-        for kind, (keys, counts) in enumerate(count(table)):
-            bucket = ((keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
-            cuts = np.searchsorted(bucket, np.arange(n_buckets + 1, dtype=np.uint64))
-            for b in range(n_buckets):
-                own = slice(cuts[b], cuts[b + 1])
-                steps = np.diff(keys[own], prepend=np.uint64(0))
-                rows.append((table["block"][0].as_py(), kind, b, pack(steps), pack(counts[own].astype(np.uint32))))
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), asked.types)], schema=asked)
+        block = table["block"][0].as_py()
+        return table_of([row for kind, (keys, counts) in enumerate(count(table))
+                         for row in _questions(block, kind, keys, counts.astype(np.uint64), range(wide), wide)])
+
+    def merge(table: pa.Table) -> pa.Table:
+        crew, kind, bucket = (table[c][0].as_py() for c in ("crew", "kind", "bucket"))
+        counts = np.concatenate([unpack(x.as_buffer(), np.uint64) for x in table["counts"]])
+        keys, counts, _ = merge_counts(_asked(table)[0], counts)
+        return table_of(_questions(crew, kind, keys, counts, range(bucket * narrow, (bucket + 1) * narrow), wide * narrow))
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unpack(x.as_buffer(), np.uint64), dtype=np.uint64) for x in table["keys"]]
-        counts = np.concatenate([unpack(x.as_buffer(), np.uint32) for x in table["counts"]])
-        _, totals, place = merge_counts(np.concatenate(keys), counts)
-        cuts = np.cumsum([len(x) for x in keys])[:-1]
-        kind = np.uint64 if len(totals) and totals.max() >> np.uint64(32) else np.uint32
-        packed = [pack(x) for x in np.split(totals.astype(kind)[place], cuts)]
-        size = len(table)
-        return pa.table([table["block"], table["kind"], table["bucket"], pa.array(packed, pa.binary()),
-                         pa.array([np.dtype(kind).itemsize] * size, pa.int32()),
-                         pa.array([int(totals.sum())] * size, pa.int64()),
-                         pa.array([int(np.count_nonzero(totals))] * size, pa.int64())],
-                        names=["block", "kind", "bucket", "totals", "width", "seen", "distinct"])
-
-    asked = pa.schema([("block", pa.int32()), ("kind", pa.int32()), ("bucket", pa.int32()),
-                       ("keys", pa.binary()), ("counts", pa.binary())])
-    return (blocks.groupBy("block")
-            .applyInArrow(ask, "block int, kind int, bucket int, keys binary, counts binary")
-            .groupBy("kind", "bucket")
-            .applyInArrow(answer, "block int, kind int, bucket int, totals binary, width int, seen long, distinct long"))
+        keys, ends = _asked(table)
+        _, totals, place = merge_counts(keys, np.concatenate([unpack(x.as_buffer(), np.uint64) for x in table["counts"]]))
+        return _answers(table, totals[place], ends, int(totals.sum()), int(np.count_nonzero(totals)))
+
+    def pass_on(table: pa.Table, told: pa.Table) -> pa.Table:
+        keys, ends = _asked(table)
+        found = Totals(told)
+        kind = table["kind"][0].as_py()
+        place = np.unique(keys, return_inverse=True)[1]
+        return _answers(table, found.of(kind).astype(np.uint64)[place], ends, found.seen(kind), found.distinct(kind))
+
+    asked = blocks.groupBy("block").applyInArrow(ask, questions)
+    if crews == 1:
+        return asked.groupBy("kind", "bucket").applyInArrow(answer, answers)
+    asked = asked.withColumn("crew", F.col("block") % crews)
+    told = (asked.groupBy("kind", "bucket", "crew").applyInArrow(merge, questions)
+            .groupBy("kind", "bucket").applyInArrow(answer, answers).withColumn("wide", F.floor(F.col("bucket") / narrow).cast("int")))
+    return asked.groupBy("kind", "bucket", "crew").cogroup(told.groupBy("kind", "wide", "block")).applyInArrow(pass_on, answers)
 
 
 class Totals:

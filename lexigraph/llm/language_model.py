@@ -24,7 +24,7 @@ from lexigraph.sources.tables import read_table
 END, START = np.uint64(1), np.uint64(2)
 
 #: Longest n-gram.
-ORDER = 2
+ORDER = 3
 #: Weight of the shorter history's estimate, in observations: p = (count + PRIOR * shorter) / (history + PRIOR).
 PRIOR = 20.0
 #: Tokens that one lane of the traversal reads; longer texts are read by several lanes side by side.

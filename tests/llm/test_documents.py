@@ -6,12 +6,17 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from lexigraph.llm.corpus_counts import Totals, corpus_totals, merge_counts
 from lexigraph.llm.jaccard_join import near_duplicates
-from lexigraph.llm.language_model import PRIOR, score_texts
+from lexigraph.llm.language_model import ORDER, PRIOR, score_texts
 from lexigraph.llm.licenses import PHRASES, license_scan
+from lexigraph.llm.words import mix
 
 
 def lower(text):
@@ -58,15 +63,12 @@ def test_near_duplicates_are_those_of_a_comparison_of_all_pairs(spark, odd_docs,
 
 
 def expected_scores(rows, order):
-    tokens = [(i, split(t) + [None], trained) for i, t, trained in rows]
-    counts = Counter()
-    for _, own, trained in tokens:
-        if trained:
-            padded = ["<s>"] * (order - 1) + own
-            counts.update(tuple(padded[k - n : k]) for k in range(order, len(padded) + 1) for n in range(1, order + 1))
-            counts.update(("<s>",) * n for n in range(1, order))
-    total = sum(n for g, n in counts.items() if len(g) == 1 and g != ("<s>",))
-    unseen = total + sum(len(g) == 1 and g != ("<s>",) for g in counts) + 1
+    """The definition, word by word. A history holds up to ``order - 1`` tokens, where ``<s>`` stands before a text."""
+    tokens = [(i, ["<s>", *split(t), None], trained) for i, t, trained in rows]
+    grams = lambda own, k: [tuple(own[k - n : k]) for n in range(1, min(order, k) + 1)]
+    counts = Counter(gram for _, own, trained in tokens if trained for k in range(1, len(own) + 1) for gram in grams(own, k))
+    words = {g: n for g, n in counts.items() if len(g) == 1 and g != ("<s>",)}
+    unseen = sum(words.values()) + len(words) + 1
 
     def chance(gram):
         if len(gram) == 1:
@@ -74,16 +76,16 @@ def expected_scores(rows, order):
         return (counts[gram] + PRIOR * chance(gram[1:])) / (counts[gram[:-1]] + PRIOR)
 
     for i, own, _ in tokens:
-        padded = ["<s>"] * (order - 1) + own
-        yield i, (len(own), sum(counts[(t,)] > 0 for t in own), sum(math.log10(chance((t,))) for t in own),
-                  sum(math.log10(chance(tuple(padded[k - order : k]))) for k in range(order, len(padded) + 1)))
+        yield i, (len(own) - 1, sum(counts[(t,)] > 0 for t in own[1:]), sum(math.log10(chance((t,))) for t in own[1:]),
+                  sum(math.log10(chance(grams(own, k)[-1])) for k in range(2, len(own) + 1)))
 
 
-def test_automaton_gives_the_smoothed_probabilities(odd_docs):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_automaton_gives_the_smoothed_probabilities(odd_docs, order):
     docs = odd_docs.where("doc_id <> 12 or text is null")
     train = F.col("doc_id") % 3 != 0
-    found = {r.doc_id: r for r in score_texts(docs, train, block_bytes=100).collect()}
-    for i, (size, known, base, score) in expected_scores([(r.doc_id, r.text, r.doc_id % 3 != 0) for r in docs.collect()], 2):
+    found = {r.doc_id: r for r in score_texts(docs, train, order, block_bytes=100).collect()}
+    for i, (size, known, base, score) in expected_scores([(r.doc_id, r.text, r.doc_id % 3 != 0) for r in docs.collect()], order):
         assert (found[i].n_tokens, found[i].n_known) == (size, known)
         assert found[i].base_score == pytest.approx(base) and found[i].score == pytest.approx(score)
 
@@ -92,10 +94,30 @@ def test_long_texts_are_scored_whole(spark):
     text = " ".join(f"w{k % 7} v{k % 11}" for k in range(3000))
     docs = spark.createDataFrame([(1, text), (2, "w1 v1 other")], "doc_id long, text string")
     found = {r.doc_id: r.score for r in score_texts(docs, F.lit(True)).collect()}
-    for i, (*_, score) in expected_scores([(1, text, True), (2, "w1 v1 other", True)], 2):
+    for i, (*_, score) in expected_scores([(1, text, True), (2, "w1 v1 other", True)], ORDER):
         assert found[i] == pytest.approx(score)
 
 
+@pytest.mark.parametrize("direct", [1, 100])
+def test_every_block_gets_the_totals_of_its_own_keys(spark, direct):
+    """Made-up keys of two kinds in 23 blocks, exchanged directly and through crews."""
+    def count(table):
+        rng = np.random.default_rng(table["block"][0].as_py())
+        made = [mix(rng.integers(0, most, 500).astype(np.uint64)) for most in (50, 3000)]
+        return [merge_counts(keys, np.arange(500) % 3)[:2] for keys in made]
+
+    blocks = [count(pa.table({"block": [b]})) for b in range(23)]
+    rows = corpus_totals(spark.range(23).select(F.col("id").cast("int").alias("block")), 23, count, direct).toArrow()
+    for kind in (0, 1):
+        totals = Counter()
+        for block in blocks:
+            totals.update(dict(zip(*(x.tolist() for x in block[kind]))))
+        for b, block in enumerate(blocks):
+            told = Totals(rows.filter(pc.equal(rows["block"], b)))
+            assert told.of(kind).tolist() == [totals[key] for key in block[kind][0].tolist()]
+            assert (told.seen(kind), told.distinct(kind)) == (sum(totals.values()), sum(n > 0 for n in totals.values()))
+
+
 def test_license_phrases_are_those_of_a_word_by_word_search(spark, odd_docs):
     texts = ["Under the MIT License, and UNDER-THE-MIT-LICENSE.", "apache license, version 20", "(CC BY-NC 4.0) cc by nc cc by", None,
              "This program is free software: you can redistribute it and or change it under the terms of the GNU General Public "
