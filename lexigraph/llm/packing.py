@@ -27,8 +27,11 @@ from lexigraph.sources.tables import read_table
 LENGTH, END = 1024, 2
 #: Pieces packed together, on average.
 GROUP = 8192
-#: Fillings tried for one sequence, and sequences completed in a search for each one of the first solution.
-BRANCHES, EFFORT = 3, 3
+#: For one sequence, the search branches into all fillings that it finds, until it has this many without waste or has
+#: looked at this many in all.
+BRANCHES, TRIES = 10, 200
+#: Sequences completed in a search: at least this many, and this many for each one of the first solution.
+LEAST_EFFORT, EFFORT = 1000, 2
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END) -> DataFrame:
@@ -79,6 +82,10 @@ class _Supply:
         """The longest piece of ``most`` tokens or fewer, 0 if there is none."""
         return max(0, (self.there & ((1 << (most + 1)) - 1)).bit_length() - 1)
 
+    def shortest(self) -> int:
+        """The shortest piece left."""
+        return (self.there & -self.there).bit_length() - 1
+
     def take(self, length: int) -> None:
         self.counts[length] -= 1
         if not self.counts[length]:
@@ -111,27 +118,36 @@ def best_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
     return packed
 
 
-def fillings(supply: _Supply, room: int) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room`` with up to three pieces, the fullest first."""
-    one = supply.longest(room)
-    if not one:
-        return [()]
-    found, second = [(one,)], 0
-    first = one
-    while first and 2 * first > room - first and len(found) <= 4 * BRANCHES:
-        supply.take(first)
-        partner = supply.longest(min(first, room - first))
-        if partner > second:  # else a filling with a longer first piece has as long a partner
-            second = partner
-            supply.take(partner)
-            third = supply.longest(min(partner, room - first - partner))
-            supply.give(partner)
-            found.append((first, partner, third) if third else (first, partner))
-        supply.give(first)
-        if sum(found[-1]) == room:
+def fillings(supply: _Supply, room: int, branches: int = BRANCHES, tries: int = TRIES) -> list[tuple[int, ...]]:
+    """Undominated fillings of ``room``, the fullest first, and of equally full ones those with longer pieces.
+
+    Fillings are made from the longest pieces down. A shorter piece only takes the place of a longer one where it makes room
+    for another piece. The search ends with ``branches`` fillings that leave no room, or after ``tries`` fillings.
+    """
+    found: dict[tuple[int, ...], int] = {}
+    chosen: list[int] = []
+    full, piece = 0, supply.longest(room)
+    for _ in range(tries):
+        while piece:
+            supply.take(piece)
+            chosen.append(piece)
+            room -= piece
+            piece = supply.longest(min(piece, room))
+        if not room or all(supply.longest(x + room) <= x for x in set(chosen)):
+            full += not room and tuple(chosen) not in found
+            found[tuple(chosen)] = room
+        if full >= branches:
+            break
+        while chosen and not piece:
+            last = chosen.pop()
+            supply.give(last)
+            room += last
+            piece = supply.longest(min(last - 1, room - supply.shortest()))
+        if not piece:
             break
-        first = supply.longest(first - 1)
-    return sorted(set(found), key=lambda x: (-sum(x), len(x)))[:BRANCHES]
+    for last in chosen:
+        supply.give(last)
+    return sorted(found, key=lambda x: (found[x], len(x)))
 
 
 def complete_bins(lengths: np.ndarray, room: int) -> list[list[int]]:
@@ -139,7 +155,7 @@ def complete_bins(lengths: np.ndarray, room: int) -> list[list[int]]:
     best = best_fit(lengths, room)
     total = int(lengths.sum())
     least = -(-total // room)
-    supply, left, steps = _Supply(lengths, room), len(lengths), EFFORT * len(best)
+    supply, left, steps = _Supply(lengths, room), len(lengths), LEAST_EFFORT + EFFORT * len(best)
     packed: list[list[int]] = []
     branches: list[list[tuple[int, ...]]] = []
     wasted = 0

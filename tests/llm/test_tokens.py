@@ -95,6 +95,41 @@ def test_bin_completion_finds_packings_that_best_fit_misses():
         assert len(packed) <= len(packing.best_fit(lengths, 100))
 
 
+def fewest_sequences(lengths, room):
+    """Try every place for every piece."""
+    best = len(lengths)
+
+    def place(k, free):
+        nonlocal best
+        if len(free) < best and k == len(lengths):
+            best = len(free)
+        elif len(free) < best:
+            for i in {left: i for i, left in enumerate(free) if left >= lengths[k]}.values():
+                place(k + 1, free[:i] + [free[i] - lengths[k]] + free[i + 1 :])
+            place(k + 1, [*free, room - lengths[k]])
+
+    place(0, [])
+    return best
+
+
+def test_small_packings_have_as_few_sequences_as_an_exhaustive_search():
+    rng = np.random.default_rng(6)
+    best_fit_missed = 0
+    for i in range(600):
+        low, high = ((10, 60), (15, 50), (20, 45), (5, 40))[i % 4]
+        lengths = np.sort(rng.integers(low, high, rng.integers(1, 14)))[::-1]
+        fewest = fewest_sequences(lengths.tolist(), 100)
+        assert len(packing.complete_bins(lengths, 100)) == fewest
+        best_fit_missed += len(packing.best_fit(lengths, 100)) > fewest
+    assert best_fit_missed > 20
+
+
+def test_search_beats_best_fit_on_many_short_pieces():
+    lengths = np.random.default_rng(0).integers(100, 301, 8192)
+    bound = -(-int(lengths.sum()) // 1024)
+    assert len(packing.complete_bins(lengths, 1024)) <= bound + 5 < len(packing.best_fit(lengths, 1024))
+
+
 def test_empty_tables_give_empty_results(no_docs):
     assert packing.pack_documents(no_docs).count() == 0
     assert token_counts.count_tokens(no_docs, token_counts.read_tokenizer(None)).count() == 0
