@@ -50,16 +50,22 @@ def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _questions(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, buckets: range, of: int) -> list[tuple]:
-    """A row for each of the ``buckets``, out of ``of`` equal ranges of keys, with the sorted keys that fall into it."""
+    """A row for each of the ``buckets``, out of ``of`` equal ranges of keys, with the sorted keys that fall into it.
+
+    Low bits that no key has set aren't sent.
+    """
+    used = int(np.bitwise_or.reduce(keys)) if len(keys) else 0
+    spare = np.uint64(max(0, (used & -used).bit_length() - 1))
     place = ((keys >> np.uint64(32)) * np.uint64(of)) >> np.uint64(32)
     cuts = np.searchsorted(place, np.arange(buckets.start, buckets.stop + 1, dtype=np.uint64)).tolist()
-    return [(block, kind, bucket, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
+    return [(block, kind, bucket, int(spare), pack(np.diff(keys[a:b] >> spare, prepend=np.uint64(0))), pack(counts[a:b]))
             for bucket, a, b in zip(buckets, cuts, cuts[1:])]
 
 
 def _asked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All keys of some questions, one after the other, and where each question's keys end."""
-    keys = [np.cumsum(unpack(x.as_buffer(), np.uint64), dtype=np.uint64) for x in table["keys"]]
+    keys = [np.cumsum(unpack(x.as_buffer(), np.uint64), dtype=np.uint64) << np.uint64(spare)
+            for x, spare in zip(table["keys"], table["spare"].to_pylist())]
     return np.concatenate(keys), np.cumsum([len(x) for x in keys])
 
 
@@ -87,8 +93,8 @@ def corpus_totals(blocks: DataFrame, n_blocks: int, count: Callable[[pa.Table],
     wide = n_blocks if crews == 1 else crews
     narrow = -(-n_blocks // wide)
     question = pa.schema([("block", pa.int32()), ("kind", pa.int32()), ("bucket", pa.int32()),
-                          ("keys", pa.binary()), ("counts", pa.binary())])
-    questions = "block int, kind int, bucket int, keys binary, counts binary"
+                          ("spare", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+    questions = "block int, kind int, bucket int, spare int, keys binary, counts binary"
     answers = "block int, kind int, bucket int, totals binary, width int, seen long, distinct long"
     table_of = lambda rows: pa.table([pa.array(x, t) for x, t in zip(zip(*rows), question.types)], schema=question)
 

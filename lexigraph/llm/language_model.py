@@ -27,6 +27,8 @@ END, START = np.uint64(1), np.uint64(2)
 ORDER = 3
 #: Weight of the shorter history's estimate, in observations: p = (count + PRIOR * shorter) / (history + PRIOR).
 PRIOR = 20.0
+#: Bits of an n-gram's key beyond those that count the corpus's bytes: fewer than one n-gram in a million is taken for another.
+SPARE_BITS = 18
 #: Tokens that one lane of the traversal reads; longer texts are read by several lanes side by side.
 LANE = 256
 
@@ -40,13 +42,19 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int64)
 
 
-def _grams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> list[np.ndarray]:
+def _key_bits(text_bytes: int) -> np.uint64:
+    """The bits that the keys of n-grams use. Single tokens use all 64."""
+    width = min(64, text_bytes.bit_length() + SPARE_BITS)
+    return np.uint64((1 << 64) - (1 << (64 - width)))
+
+
+def _grams(tokens: np.ndarray, offsets: np.ndarray, order: int, bits: np.uint64) -> list[np.ndarray]:
     """For each length up to ``order``, the n-gram ending at each token. Before a text stands ``START``."""
     grams = [tokens]
     for _ in range(1, order):
         history = np.roll(grams[-1], 1)
         history[offsets[:-1]] = START
-        grams.append(chain(history, tokens))
+        grams.append(chain(history, tokens) & bits)
     return grams
 
 
@@ -57,8 +65,10 @@ class Automaton:
     model's order.
     """
 
-    def __init__(self, tokens: np.ndarray, offsets: np.ndarray, totals: CC.Totals, order: int, prior: float):
-        grams = _grams(tokens, offsets, order)
+    def __init__(self, tokens: np.ndarray, offsets: np.ndarray, totals: CC.Totals, order: int, prior: float,
+                 bits: np.uint64):
+        grams = _grams(tokens, offsets, order, bits)
+        self.bits = bits
         self.total, self.distinct = totals.seen(0), totals.distinct(0)
         self.keys, self.counts, places = [], [], []
         ends = 0
@@ -112,7 +122,7 @@ class Automaton:
             for k in np.unique(length):
                 own = np.flatnonzero(length == k)
                 lane = open_[own]
-                key = token[lane] if k == 0 else chain(self.state_keys[now[own]], token[lane])
+                key = token[lane] if k == 0 else chain(self.state_keys[now[own]], token[lane]) & self.bits
                 at = np.minimum(np.searchsorted(self.keys[k], key), len(self.keys[k]) - 1)
                 hit = (self.keys[k][at] == key) & ((self.counts[k][at] > 0) | (k == 0))
                 weight[lane[hit]] += self.weights[k][at[hit]]
@@ -158,17 +168,18 @@ def score_texts(docs: DataFrame, train: Column, order: int = ORDER, prior: float
     """
     docs, blocks = CC.in_blocks(docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("trained")),
                                 block_bytes=block_bytes)
+    bits = _key_bits(blocks * block_bytes)
 
     def count(table: pa.Table) -> CC.Counted:
         tokens, offsets = _tokens(table["text"])
         trained = np.repeat(table["trained"].to_numpy(), np.diff(offsets))
-        return [CC.merge_counts(gram, trained)[:2] for gram in _grams(tokens, offsets, order)]
+        return [CC.merge_counts(gram, trained)[:2] for gram in _grams(tokens, offsets, order, bits)]
 
     def score(table: pa.Table, totals: pa.Table) -> pa.Table:
         if not len(table):
             return schema.empty_table()
         tokens, offsets = _tokens(table["text"])
-        model = Automaton(tokens, offsets, CC.Totals(totals), order, prior)
+        model = Automaton(tokens, offsets, CC.Totals(totals), order, prior, bits)
         sums = lambda values: np.add.reduceat(values, offsets[:-1])
         size = np.diff(offsets)
         base = sums(np.log10(model.token_counts + 1.0)) - size * np.log10(model.total + model.distinct + 1.0)
