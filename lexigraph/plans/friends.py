@@ -45,8 +45,7 @@ def friend_mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def friend_candidates_excluded(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(user_id, candidate_id, mutual)``: path counts without the user and known friends."""
-    e = _edges(spark, base_dir)
-    return G.exclude_known(G.mutual_counts(e), e)
+    return G.exclude_known(G.mutual_counts(_edges(spark, base_dir)))
 
 
 def friend_ranked_lists(spark: SparkSession, base_dir: str) -> DataFrame:
