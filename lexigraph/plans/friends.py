@@ -61,8 +61,7 @@ def friend_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recommendations(lines: DataFrame) -> DataFrame:
     """Write the top ten candidates of every user in the friend lines ``(user_id, friends)``."""
-    e = G.edges(lines)
-    recs = G.recommend(G.exclude_known(G.mutual_counts(e), e), 10)
+    recs = G.recommend(G.exclude_known(G.mutual_counts(G.edges(lines))), 10)
     return write_table(recs, "friend_recommendations")
 
 
