@@ -83,7 +83,7 @@ def friend_recommendation_recall(spark: SparkSession, base_dir: str, k: int = 10
     hidden = cut_lineage(links.join(back, ["user_id", "friend_id"], "left_semi")
                          .where(seeded_bucket(567, pair, 100) >= 80), "hidden_friendships")
     rest = cut_lineage(e.join(hidden, ["user_id", "friend_id"], "left_anti"), "remaining_friendships")
-    recs = G.recommend(G.exclude_known(G.mutual_counts(rest), rest), k)
+    recs = G.recommend(G.exclude_known(G.mutual_counts(rest)), k)
     found = hidden.join(recs.withColumnRenamed("candidate_id", "friend_id"), ["user_id", "friend_id"], "left")
     totals = found.agg(F.count(F.lit(1)).alias("targets"), F.array(*[
         F.struct(F.lit(i).alias("k"), F.count_if(F.col("rank") <= i).alias("hits")) for i in range(1, k + 1)]).alias("at"))
@@ -103,7 +103,7 @@ def friend_recommendations_sampled(spark: SparkSession, base_dir: str) -> DataFr
     # branches, and a sort with a limit is not a shuffle Spark could reuse.
     drawn = cut_lineage(G.sample_users(e, 10, seed=567), "friend_sample")
     counts = G.mutual_counts(e, users=drawn)
-    return G.recommend(G.exclude_known(counts, e), 10)
+    return G.recommend(G.exclude_known(counts), 10)
 
 
 def friend_one_way_links(spark: SparkSession, base_dir: str) -> DataFrame:
