@@ -316,20 +316,19 @@ def influence(e: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance:
 
     Repeated links count once and links to oneself not at all. What nodes without links hold is shared out among all.
     The rounds go on until no score changes by more than the share ``tolerance``. Each one is a join and a sum by node,
-    and its result is materialized.
+    and its result is materialized. Links are kept as a list per user, so that a round joins a row per user, not per link.
     """
-    links = e.where(F.col("user_id") != F.col("friend_id")).select("user_id", "friend_id").distinct()
-    out = cut_lineage(links.groupBy("user_id").agg((1 / F.count(F.lit(1))).alias("share")), "influence_shares")
-    links = cut_lineage(links.join(out, "user_id").withColumnRenamed("user_id", "node_id"), "influence_links")
+    links = e.where(F.col("user_id") != F.col("friend_id")).groupBy(F.col("user_id").alias("node_id"))
+    links = cut_lineage(links.agg(F.collect_set("friend_id").alias("friends")), "influence_links")
     nodes = cut_lineage(nodes.select("node_id").distinct()
-                        .join(out.select(F.col("user_id").alias("node_id"), F.lit(True).alias("links")), "node_id", "left"),
-                        "influence_nodes")
+                        .join(links.select("node_id", F.lit(True).alias("links")), "node_id", "left"), "influence_nodes")
     n, unlinked = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("links").isNull())).first()
     scores = nodes.withColumn("score", F.lit(1 / max(n, 1)))
     held, change = unlinked / max(n, 1), 1.0
     while n and change > tolerance:
-        passed = (links.join(scores.select("node_id", "score"), "node_id").groupBy(F.col("friend_id").alias("node_id"))
-                  .agg(F.sum(F.col("score") * F.col("share")).alias("passed")))
+        shares = links.join(scores.select("node_id", "score"), "node_id").select(
+            (F.col("score") / F.size("friends")).alias("share"), F.explode("friends").alias("node_id"))
+        passed = shares.groupBy("node_id").agg(F.sum("share").alias("passed"))
         fresh = F.lit((1 - damping + damping * held) / n) + damping * F.coalesce("passed", F.lit(0.0))
         scores = cut_lineage(scores.withColumnRenamed("score", "old").join(passed, "node_id", "left")
                              .select("node_id", "links", "old", fresh.alias("score")), "influence_scores")
