@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.llm import corpus_counts as CC
-from lexigraph.llm.words import WHITE_SPACE, mix, shingles, words
+from lexigraph.llm.words import WHITE_SPACE, distinct, mix, shingles, words
 from lexigraph.operators.graph import connected_components
 from lexigraph.plans.store import write_table
 from lexigraph.sources.tables import read_table
@@ -33,7 +33,7 @@ def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     sets = []
     for _, found in words(texts, WHITE_SPACE):
         hashes, offsets = shingles(found, size)
-        sets += [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+        sets += [distinct(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
     return sets
 
 
@@ -46,24 +46,27 @@ def prefixes(docs: DataFrame, size: int, percent: int, block_bytes: int = CC.BLO
     docs, blocks = CC.in_blocks(docs.select("doc_id", "text"), block_bytes=block_bytes)
 
     def count(table: pa.Table) -> CC.Counted:
-        found = np.concatenate(_shingle_sets(table["text"], size))
-        return [CC.merge_counts(found, np.ones(len(found)))[:2]]
+        return [np.unique(np.concatenate(_shingle_sets(table["text"], size)), return_counts=True)]
 
     def order(table: pa.Table, totals: pa.Table) -> pa.Table:
         if not len(table):
             return schema.empty_table()
         sets = _shingle_sets(table["text"], size)
-        keys, holders = np.unique(np.concatenate(sets)), CC.Totals(totals).of(0)
+        found = np.concatenate(sets)
+        held = CC.Totals(totals).of(0)[np.unique(found, return_inverse=True)[1]]
+        ends = np.cumsum([len(own) for own in sets])
+        alone = np.concatenate([[0], np.cumsum(held == 1)])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found), dtype=np.uint64)])
+        set_hashes = np.diff(sums[[0, *ends]]).view(np.int64)
         rows = []
-        for own in sets:
-            held = holders[np.searchsorted(keys, own)]
+        for own, b, set_hash in zip(sets, ends, set_hashes):
+            a = b - len(own)
+            lone, prefix, shared = int(alone[b] - alone[a]), own[:0], None
             reach = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-            first = np.lexsort((own, held))[:reach]
-            prefix = own[first[held[first] > 1]]
-            with np.errstate(over="ignore"):
-                set_hash = mix(own).sum(dtype=np.uint64)
-            rows.append((len(own), int((held == 1).sum()), set_hash.astype(np.int64), prefix.view(np.int64),
-                         own[held > 1].tobytes() if len(prefix) else None))
+            if lone < reach:
+                prefix = own[np.argsort(held[a:b], kind="stable")[lone:reach]]
+                shared = own[held[a:b] > 1].tobytes() if len(prefix) else None
+            rows.append((len(own), lone, set_hash, prefix.view(np.int64), shared))
         columns = [pa.array(x, t) for x, t in zip(zip(*rows), schema.types[1:])]
         return pa.table([table["doc_id"], *columns], schema=schema)
 

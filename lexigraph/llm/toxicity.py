@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm.words import PUNCTUATION, span_hashes, words
+from lexigraph.llm.words import PUNCTUATION, distinct, span_hashes, words
 from lexigraph.plans.store import write_table
 from lexigraph.sources.tables import read_table
 
@@ -209,7 +209,7 @@ def _part_counts(labelled: DataFrame) -> DataFrame:
             toxic, at, held = batch["toxic"].to_numpy(), 0, [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for parts, offsets in word_parts(batch["text"]):
                 text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-                once = np.unique(text[:, None] << 32 | parts.astype(np.int64))
+                once = distinct((text[:, None] << 32 | parts.astype(np.int64)).ravel())
                 held.append(np.unique((once & 0xFFFFFFFF) << 1 | toxic[at + (once >> 32)], return_counts=True))
                 at += len(offsets) - 1
             found, place = np.unique(np.concatenate([x for x, _ in held]), return_inverse=True)

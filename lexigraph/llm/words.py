@@ -48,6 +48,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in rising order. Sorting hashes is many times as fast as looking each up in a table."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def _byte_values() -> np.ndarray:
     lower = np.arange(256, dtype=np.uint64)
     lower[ord("A") : ord("Z") + 1] += np.uint64(32)

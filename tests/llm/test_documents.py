@@ -16,7 +16,7 @@ from lexigraph.llm.corpus_counts import Totals, corpus_totals, merge_counts
 from lexigraph.llm.jaccard_join import near_duplicates
 from lexigraph.llm.language_model import ORDER, PRIOR, score_texts
 from lexigraph.llm.licenses import PHRASES, license_scan
-from lexigraph.llm.words import mix
+from lexigraph.llm.words import distinct, mix
 
 
 def lower(text):
@@ -62,6 +62,12 @@ def test_near_duplicates_are_those_of_a_comparison_of_all_pairs(spark, odd_docs,
             {r.doc_id: r.text for r in docs.collect()}, size, percent)
 
 
+def test_distinct_values_rise_and_occur_once():
+    values = mix(np.random.default_rng(3).integers(0, 500, 2000).astype(np.uint64))
+    assert distinct(values).tolist() == sorted(set(values.tolist()))
+    assert distinct(values[:0]).tolist() == [] and distinct(values[:1]).tolist() == values[:1].tolist()
+
+
 def expected_scores(rows, order):
     """The definition, word by word. A history holds up to ``order - 1`` tokens, where ``<s>`` stands before a text."""
     tokens = [(i, ["<s>", *split(t), None], trained) for i, t, trained in rows]
