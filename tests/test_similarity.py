@@ -55,6 +55,21 @@ def test_top_k_matches_brute_force(spark, rows_per_block, dense_share):
     assert got_rows == _brute_top_k(rows, 4)
 
 
+def test_blocks_meet_without_a_copy_for_each_other_block(spark):
+    vectors = spark.createDataFrame(_random_vectors(5), "id bigint, feature string, weight double")
+    plan = SIM.pair_candidates(vectors, k=4, rows_per_block=20)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
+
+
+def test_best_vectors_of_queries_match_brute_force(spark):
+    rows = _random_vectors(6)
+    queries, vectors = ([r for r in rows if (r[0] <= 15) == asked] for asked in (True, False))
+    frames = [spark.createDataFrame(x, "id bigint, feature string, weight double") for x in (queries, vectors)]
+    found = SIM.query_candidates(*frames, k=70, rows_per_block=50, query_rows_per_block=20).collect()
+    expected = {(a, b): dot for a, _, b, dot in _brute_top_k(rows, 70) if a <= 15 < b}
+    assert len(found) == len(expected) and {(r.id, r.other_id): round(r.score, 9) for r in found} == expected
+
+
 def test_more_blocks_than_ids(spark):
     rows = [(1, "a", 1.0), (2, "a", 1.0), (3, "b", 1.0)]
     df = spark.createDataFrame(rows, "id bigint, feature string, weight double")
