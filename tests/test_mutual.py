@@ -40,3 +40,16 @@ def test_no_row_per_path_is_sent(spark):
     after = plan.split("FlatMapCoGroupsInArrow")[0]
     assert "FlatMapCoGroupsInArrow" in plan and "Exchange" not in after and "Join" not in after
     assert "Join" not in G.exclude_known(found)._jdf.queryExecution().executedPlan().toString().split("FlatMapCoGroups")[0]
+
+
+@pytest.mark.parametrize("paths_per_block, slice_paths", [(50, 1), (10**6, 10**6)])
+def test_best_candidates_are_picked_where_they_are_counted(spark, paths_per_block, slice_paths):
+    rng = random.Random(4)
+    # Made-up links: many candidates with equal counts, some links repeated.
+    links = {(rng.randrange(60), rng.randrange(60)): rng.choice([1, 1, 1, 300]) for _ in range(500)}
+    table = spark.createDataFrame([(*pair, m) for pair, m in links.items()], "user_id bigint, friend_id bigint, m bigint")
+    expected = G.recommend(G.exclude_known(count_paths(table, table)), 3).collect()
+    found = count_paths(table, table, paths_per_block, slice_paths, best=3)
+    assert sorted(G.recommend(G.exclude_known(found), 3).collect()) == sorted(expected)
+    if paths_per_block == 10**6:
+        assert found.count() == len(expected)
