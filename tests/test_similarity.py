@@ -120,6 +120,17 @@ def test_prefix_filtered_jaccard_matches_brute_force(spark, threshold):
     assert got == _brute_jaccard(sets, threshold)
 
 
+def test_features_of_one_set_only_are_not_sent_on(spark):
+    from lexigraph.operators.duplicates import jaccard_pairs
+
+    # Made-up sets: a thousand features of their own each, and two near copies among them.
+    rows = [(i, 1000 * i + k) for i in range(5) for k in range(1000)] + [(9, k) for k in range(900)]
+    found = jaccard_pairs(spark.createDataFrame(rows, "id bigint, feature bigint"), "id", 0.8)
+    assert [tuple(r) for r in found.collect()] == [(0, 9, 0.9)]
+    read = found.inputFiles()
+    assert read and spark.read.parquet(*read).count() == 1800
+
+
 def test_many_equal_vectors_give_k_candidates_each(spark):
     rows = [(i, "a", 1.0) for i in range(600)]
     vectors = spark.createDataFrame(rows, "id bigint, feature string, weight double")
