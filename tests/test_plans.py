@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lexigraph.operators import entities as N
 from lexigraph.operators import graph as G
 from lexigraph.operators import search as S
+from lexigraph.plans import friends
 from lexigraph.sources.tables import read_table
 
 
@@ -61,3 +62,9 @@ def test_scan_reads_only_the_needed_columns(spark, small):
     plan = _plan(S.latest_titles(meta).where(F.col("movie_id") > 0))
     assert "ReadSchema: struct<movie_id:bigint,line_no:bigint,title:string>" in plan
     assert "PushedFilters: [IsNotNull(movie_id), GreaterThan(movie_id,0)]" in plan
+
+
+def test_paths_are_listed_from_stored_links(spark, small):
+    # Both hops read the links; reading the lists instead would parse their text each time.
+    plan = _plan(friends.friend_two_hop_paths(spark, small))
+    assert "friend_lists" not in plan and "split(" not in plan
