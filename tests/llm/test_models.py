@@ -63,6 +63,21 @@ def test_toxic_texts_are_told_from_clean_ones(spark, odd_docs, no_docs):
     assert {r.predicted for r in toxicity.score_toxicity(texts, unlearned).collect()} == {0}
 
 
+def test_toxicity_is_learned_from_all_labelled_texts(spark):
+    """Made-up texts with thirty invented insults, of which the first weights know next to nothing."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(6000):
+        words = [f"w{rng.randrange(300)}" for _ in range(rng.randrange(20, 60))]
+        if i % 2:
+            words[rng.randrange(len(words))] = f"grumpfel{rng.randrange(30)}"
+        rows.append((i, " ".join(words), i % 2))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    net = toxicity.learn(texts, texts.where("doc_id % 500 >= 100"), sample_texts=1)
+    found = toxicity.score_toxicity(texts.where("doc_id % 500 < 100"), net).toPandas()
+    assert (found.predicted[found.toxic == 1].mean(), found.predicted[found.toxic == 0].mean()) == pytest.approx((1, 0), abs=0.05)
+
+
 def test_insults_of_a_rare_language_are_learned(spark):
     """Made-up texts: one toxic text in 25 is in a second language, with an invented insult of its own."""
     rng = random.Random(8)
