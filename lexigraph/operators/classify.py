sender_spam_bursts: tokenize the messages once for the model and score them once

Symptom: On 808,000 messages the job read 10.6 million rows. Most of them were the same messages, cleaned, split into words and scored again.
Evidence: Priors, likelihoods, idf and message count each started from the raw feed. An hour's first times and its size each scored the whole batch. The plan had 63 exchanges and 10 sort-merge joins.
Fix: The tokens of the labelled messages are stored once and the model derives from them. They carry label and split, so training needs no join. The spam of a batch is stored before its hours are counted, and the stream reads only the columns that it uses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2171 -> 1747 s, shuffle 4.58 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 1.89 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 606 -> 205 MB; at 6 GB of input CPU 7874 -> 5679 s, shuffle 27.34 -> 18.56 GB, spill 0.00 -> 0.00 GB, read 26.63 -> 11.17 GB, longest task 48 -> 47 s, peak JVM execution memory of a task 807 -> 339 MB; with hot keys, at 1 GB of input CPU 1934 -> 1672 s, shuffle 4.55 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 1.88 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 606 -> 205 MB.

@@ -21,6 +21,8 @@ fold) under which separate models are trained and applied in one plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -213,33 +215,47 @@ def predict_with_scores(scores: DataFrame, labels: tuple[str, ...] = LABELS) ->
 # -- a whole pipeline ---------------------------------------------------------
 
 def featurize(labelled: DataFrame, stops: StopWords, num_features: int = NUM_FEATURES,
-              keep: list[str] | None = None) -> dict[str, DataFrame]:
+              keep: list[str] | None = None,
+              write: Callable[[DataFrame, str], DataFrame] | None = None) -> dict[str, DataFrame]:
     """Tokens, hashed tf, the idf fitted on all given messages, and their values.
 
     ``keep`` columns of the messages (such as the label and the split) are
     carried on every feature row, so that training needs no join back to the
     messages.
+
+    ``write(df, name)`` stores a table and returns it read back. With it the
+    tokens and the idf are stored, and all else derives from these: jobs with
+    several actions then read and tokenize the messages once. Tokens are kept
+    rather than term counts, which have a row for each word of a message.
     """
     tok = tokens(labelled, stops, keep)
+    if write:
+        tok = write(tok, "message_tokens")
+        n_messages = F.lit(tok.count()).cast("bigint")
+    else:
+        n_messages = labelled.agg(F.count(F.lit(1))).scalar()
     tf = hashed_tf(tok, num_features, keep)
-    n_messages = labelled.agg(F.count(F.lit(1))).scalar()
     idf = fit_idf(tf, n_messages)
+    if write:
+        idf = write(idf, "message_idf")
     return {"tokens": tok, "tf": tf, "idf": idf, "values": tfidf(tf, idf), "n_messages": n_messages}
 
 
 def train(train_msgs: DataFrame, values: DataFrame, by: list[str] | None = None) -> dict[str, DataFrame]:
-    """Priors and likelihoods from the training messages ``(msg_id, *by, label)``."""
+    """Priors and likelihoods from the training messages ``(msg_id, *by, label)``.
+
+    ``values`` that carry ``label`` and ``by`` are taken to be those of the
+    training messages; others are joined to them.
+    """
     by = by or []
-    train_values = values.join(train_msgs.select("msg_id", *by, "label"), "msg_id")
-    priors = class_priors(train_msgs, by)
-    stats = class_feature_stats(train_values, by)
-    return {"priors": priors, "stats": stats, "likelihoods": feature_likelihoods(stats, by),
-            "train_values": train_values}
+    if not {*by, "label"} <= set(values.columns):
+        values = values.join(train_msgs.select("msg_id", *by, "label"), "msg_id")
+    return train_on_values(train_msgs, values, by)
 
 
 def train_on_values(train_msgs: DataFrame, train_values: DataFrame,
                     by: list[str] | None = None) -> dict[str, DataFrame]:
-    """Like :func:`train`, for feature rows that already carry ``label`` (and ``by``)."""
+    """The model from feature rows of the training messages that carry ``label`` (and ``by``)."""
     by = by or []
     priors = class_priors(train_msgs, by)
     stats = class_feature_stats(train_values, by)

@@ -108,8 +108,9 @@ def _score_batches(model_home: str, stops: StopWords, home: str):
         model = load_model(spark, model_home)
         values = C.tfidf(C.hashed_tf(C.tokens(batch, stops)), model["idf"], model["n_messages"])
         found = C.predict(C.class_scores(batch.select("msg_id"), values, model["priors"], model["likelihoods"]))
-        spam = batch.join(found.where("prediction = 'spam'"), "msg_id", "left_semi")
-        runs = hourly_runs(spam).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        spam = batch.select("msg_id", "sender", "received_at").join(found.where("prediction = 'spam'"), "msg_id", "left_semi")
+        # An hour's first times and its size are counted apart. Without the table, each would score all messages.
+        runs = hourly_runs(store.write_table(spam, "burst_spam")).withColumn("batch", F.lit(batch_id).cast("bigint"))
         store.write_version(runs.select(*[c.split(" ")[0] for c in HOURLY.split(", ")]), home, batch_id + 1)
 
     return score
@@ -123,7 +124,7 @@ def run_spam_bursts(spark: SparkSession, source: str, model_home: str, stops: St
     message on. Run again with the same ``checkpoint`` and ``home``, it goes on with files that arrived since.
     """
     sms = _stream(spark, "sms_messages", source, max_files).withWatermark("received_at", lateness)
-    fresh = sms.dropDuplicates(["msg_id", "received_at"])
+    fresh = sms.select("msg_id", "text", "sender", "received_at").dropDuplicates(["msg_id", "received_at"])
     run_to_completion(fresh.writeStream.foreachBatch(_score_batches(model_home, stops, f"{home}/hours")), f"{checkpoint}/scores")
 
     # A stopped run may have left the files of one batch twice, in two attempts.

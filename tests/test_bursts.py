@@ -8,6 +8,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from lexigraph.functions.text import StopWords
+from lexigraph.operators import classify as C
 from lexigraph.plans import spam
 from lexigraph.sources.tables import read_table
 from lexigraph.streaming import bursts as B
@@ -68,3 +70,59 @@ def test_bursts_survive_a_restart_and_quiet_senders_are_forgotten(spark, small,
     assert _micros(found) == expected and expected
     state = spark.read.format("statestore").option("stateVarName", "runs").load(f"{scratch_dir}/checkpoint/bursts")
     assert {r.key.sender for r in state.select("key").collect()} <= {"quiet"}
+
+
+def _odd_feed(spark, home):
+    """A small feed with odd rows at ``home``. The messages are made up for the test."""
+    words = ["win cash now", "claim a free prize", "lunch at noon", "see you at home", "call me later"]
+    rows = [(i, "spam" if i % 5 < 2 else " Ham ", f"{words[i % 5]} {words[i % 3]}", "7" if i % 2 else None, i) for i in range(60)]
+    rows += [rows[3], rows[4], (None, "spam", "win a prize", "7", 1), (70, None, "free cash", "7", 2), (71, "spam", None, "7", 3),
+             (72, "other", "win cash", "7", 4), (73, "ham", "", "7", 5), (74, "spam", "free\tcash", "7", 6), (75, "spam", "a", None, None),
+             (76, None, "win free cash", None, 7), (77, "ham", None, "7", 8), (77, "ham", "see you", "7", 8)]
+    feed = spark.createDataFrame(rows, "msg_id long, label string, text string, sender string, m int")
+    at = F.timestamp_add("MINUTE", "m", F.lit("2026-01-01").cast("timestamp"))
+    feed.select("msg_id", "label", "text", "sender", at.alias("sent_at"), at.alias("received_at")).write.parquet(f"{home}/sms_messages.parquet")
+    spark.createDataFrame([("a",), ("at",)], "word string").write.parquet(f"{home}/stop_words.parquet")
+    return home
+
+
+def _rounded(df):
+    return {tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()}
+
+
+def test_the_stored_model_of_an_odd_feed_is_that_of_its_valid_messages(spark, scratch_dir):
+    feed = _odd_feed(spark, f"{scratch_dir}/feed")
+    SJ.train_and_save(spark, feed, f"{scratch_dir}/model")
+    msgs = C.assign_split(C.labelled_messages(read_table(spark, feed, "sms_messages")))
+    feats = C.featurize(msgs, StopWords(["a", "at"]))
+    model = C.train(msgs.where("split = 'train'").select("msg_id", "label"), feats["values"])
+    found = SJ.load_model(spark, f"{scratch_dir}/model")
+    for name, expected in (("priors", model["priors"]), ("likelihoods", model["likelihoods"]), ("idf", feats["idf"].select("feature", "idf"))):
+        assert _rounded(found[name]) == _rounded(expected) != set(), name
+    assert spark.range(1).select(found["n_messages"]).first()[0] == msgs.count() == 64
+
+
+def test_messages_are_tokenized_once_for_the_model_and_scored_once_for_bursts(spark, scratch_dir, monkeypatch):
+    feed, seen = _odd_feed(spark, f"{scratch_dir}/feed"), {}
+    save, hourly = SJ.save_model, B.hourly_runs
+
+    def save_model(spark, home, priors, likelihoods, idf, n):
+        seen.update(priors=priors.inputFiles(), likelihoods=likelihoods.inputFiles(), idf=idf.inputFiles())
+        save(spark, home, priors, likelihoods, idf, n)
+
+    def hourly_runs(rows):
+        seen["runs"] = rows.inputFiles()
+        return hourly(rows)
+
+    monkeypatch.setattr(SJ, "save_model", save_model)
+    monkeypatch.setattr(B, "hourly_runs", hourly_runs)
+    stops = SJ.train_and_save(spark, feed, f"{scratch_dir}/model")
+    found = B.run_spam_bursts(spark, f"{feed}/sms_messages.parque[t]/*", f"{scratch_dir}/model", stops, f"{scratch_dir}/bursts",
+                              f"{scratch_dir}/checkpoint")
+    assert not [f for files in seen.values() for f in files if "sms_messages" in f]
+    assert seen["runs"] and all("/burst_spam/" in f for f in seen["runs"])
+
+    blocked = spam.sms_predict_all(spark, feed).where("prediction = 'spam'").select("msg_id")
+    rows = read_table(spark, feed, "sms_messages").where("text is not null").join(blocked, "msg_id").distinct()
+    sent = [(r.sender, r["at"]) for r in rows.select("sender", F.unix_micros("received_at").alias("at")).collect() if r["at"] is not None]
+    assert {r for r in _micros(found) if r[0]} == {r for r in plain_bursts(sent) if r[0]} != set()
