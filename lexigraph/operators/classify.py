spam_reasons: derive features and scores from stored tokens

Symptom: Explaining the blocked ones of 808,000 messages read 53 million rows.
Evidence: Term counts and feature values were stored with a row for each word, about nine times the messages, and read again for the idf, the model, the scores and the explanations. The feed was also read five times, and the model was trained once for each use.
Fix: The tokens are stored, one row per message, and all features derive from them. Only messages without a valid label are read from the feed again. Priors and likelihoods are stored before use, and only the tokens of blocked messages are read to explain them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 724 s, shuffle 1.41 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.50 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 493 -> 369 MB; at 6 GB of input CPU 4187 -> 3308 s, shuffle 16.04 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 22.72 -> 9.08 GB, longest task 47 -> 76 s, peak JVM execution memory of a task 707 -> 775 MB; with hot keys, at 1 GB of input CPU 872 -> 825 s, shuffle 1.41 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.50 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 493 -> 369 MB.

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.hashing import NUM_FEATURES, hashed_term_counts, seeded_bucket
@@ -130,7 +130,8 @@ def class_priors(train: DataFrame, by: list[str] | None = None) -> DataFrame:
         counts = counts.join(totals, by)
         total = F.col("_total")
     else:
-        total = train.agg(F.count(F.lit(1))).scalar()
+        # Adds up one row per label, so the messages are read once.
+        total = F.sum("n").over(Window.partitionBy())
     return counts.select(*by, "label", "n", (F.col("n") / total).alias("prior"))
 
 

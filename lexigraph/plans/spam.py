@@ -40,29 +40,21 @@ class SpamRun:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = False):
-        """``materialize`` writes the messages and their feature values once, for
-        jobs that read them in several actions; tokenizing and hashing then run
-        once instead of once per action."""
+        """``materialize`` writes the tokens of the messages and the idf once, for
+        jobs that read them in several actions; the feed is then read and
+        tokenized once instead of once per action."""
         self.spark = spark
         sms = _sms(spark, base_dir)
         self.sms = sms
         self.stops = _stops(spark, base_dir)
         with_text = C.assign_split(C.labelled_messages(sms)).select("msg_id", "label", "split", "text")
-        messages = with_text.select("msg_id", "label", "split")
-        feats = C.featurize(with_text, self.stops, keep=["label", "split"])
+        feats = C.featurize(with_text, self.stops, keep=["label", "split"], write=write_table if materialize else None)
         self.tokens = feats["tokens"]
         self.tf = feats["tf"]
         self.idf = feats["idf"]
         self.n_messages = feats["n_messages"]
         labelled_values = feats["values"]
-        if materialize:
-            # Term counts are written first, so messages are tokenized and
-            # hashed once; the idf and the values are derived from them.
-            messages = write_table(messages, "spam_messages")
-            self.n_messages = messages.agg(F.count(F.lit(1))).scalar()
-            self.tf = write_table(self.tf, "spam_term_counts")
-            self.idf = write_table(C.fit_idf(self.tf, self.n_messages), "spam_idf_fit")
-            labelled_values = write_table(C.tfidf(self.tf, self.idf), "spam_values")
+        messages = self.tokens.select("msg_id", "label", "split")
         self.messages = messages
         #: ``(msg_id, label, split, feature, value)``
         self.labelled_values = labelled_values
@@ -226,20 +218,25 @@ def spam_train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
                                   "precision", "recall", "f1"), "spam_metrics")
 
 
-def _all_scores(run: SpamRun) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every message with usable text, its feature values and its score under each label."""
-    everyone = C.scorable_messages(run.sms)
-    # Labelled messages already have stored values (tokens depend on the text
-    # only); just the messages without a valid label are tokenized here.
-    rest = everyone.join(run.messages.select("msg_id"), "msg_id", "left_anti")
-    rest_values = C.tfidf(C.hashed_tf(C.tokens(rest, run.stops)), run.idf, run.n_messages)
-    values = run.values.unionByName(rest_values)
-    return everyone, values, C.class_scores(everyone.select("msg_id"), values, run.priors, run.likelihoods)
+def _all_scores(run: SpamRun) -> tuple[DataFrame, DataFrame]:
+    """The tokens of every message with usable text, and its score under each label."""
+    # The tokens of labelled messages are stored already; just the messages
+    # without a valid label are read and tokenized here.
+    unlabelled = run.sms.where(C.invalid_reason(F.col("label"), F.col("text")).isNotNull())
+    rest = C.scorable_messages(unlabelled).join(run.messages.select("msg_id"), "msg_id", "left_anti")
+    tokens = run.tokens.select("msg_id", "tokens").unionByName(write_table(C.tokens(rest, run.stops), "spam_unlabelled_tokens"))
+    run.priors = write_table(run.priors, "spam_priors")
+    run.likelihoods = write_table(run.likelihoods, "spam_likelihoods")
+    return tokens, C.class_scores(tokens.select("msg_id"), _values(run, tokens), run.priors, run.likelihoods)
+
+
+def _values(run: SpamRun, tokens: DataFrame) -> DataFrame:
+    return C.tfidf(C.hashed_tf(tokens), run.idf, run.n_messages)
 
 
 def sms_predict_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every message with usable text, labelled or not, with the trained model."""
-    return C.predict_with_scores(_all_scores(SpamRun(spark, base_dir, materialize=True))[2])
+    return C.predict_with_scores(_all_scores(SpamRun(spark, base_dir, materialize=True))[1])
 
 
 def spam_reasons(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -248,19 +245,20 @@ def spam_reasons(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     A word contributes the value of its bucket times the difference of the bucket's log likelihoods.
     """
     run = SpamRun(spark, base_dir, materialize=True)
-    everyone, values, scores = _all_scores(run)
-    blocked = write_table(C.predict(scores).where(F.col("prediction") == "spam").select("msg_id"), "spam_blocked")
+    tokens, scores = _all_scores(run)
+    # The ids are written before they are joined, so that few of them are broadcast and the tokens stay where they are.
+    ids = write_table(C.predict(scores).where(F.col("prediction") == "spam").select("msg_id"), "spam_blocked")
+    blocked = write_table(tokens.join(ids, "msg_id", "left_semi"), "spam_blocked_tokens")
 
     def log_likelihood(label: str):
         found = F.max(F.when(F.col("label") == label, F.col("likelihood")))
         return F.log(F.coalesce(found, F.lit(C.LIKELIHOOD_FLOOR)))
 
     lean = run.likelihoods.groupBy("feature").agg((log_likelihood("spam") - log_likelihood("ham")).alias("lean"))
-    buckets = (values.join(blocked, "msg_id", "left_semi").join(F.broadcast(lean), "feature")
+    buckets = (_values(run, blocked).join(F.broadcast(lean), "feature")
                .select("msg_id", "feature", (F.col("value") * F.col("lean")).alias("contribution"))
                .where(F.round("contribution", SCORE_DECIMALS) > 0))
-    tokens = C.tokens(everyone.join(blocked, "msg_id", "left_semi"), run.stops)
-    words = unnest(tokens, ["msg_id"], F.array_distinct("tokens"), "token").withColumn("_word", F.array("token"))
+    words = unnest(blocked, ["msg_id"], F.array_distinct("tokens"), "token").withColumn("_word", F.array("token"))
     hashed = hashed_term_counts(words, "_word", keep=["msg_id", "token"])
     ranked = rank_within(hashed.join(buckets, ["msg_id", "feature"]), ["msg_id"],
                          [score_desc("contribution"), F.col("token")], k)

@@ -17,6 +17,7 @@ from lexigraph.operators import entities as N
 from lexigraph.operators import graph as G
 from lexigraph.plans import friends, search, spam
 from lexigraph.sources.tables import read_table
+from test_bursts import _odd_feed, _rounded
 
 
 def _vectors(spark, base):
@@ -111,6 +112,22 @@ def test_spam_reasons_match_brute_force(spark, small):
     assert expected and got == expected
 
 
+def test_messages_are_scored_from_stored_tokens_and_odd_ones_as_before(spark, scratch_dir, monkeypatch):
+    feed, files = _odd_feed(spark, f"{scratch_dir}/feed"), []
+    run = spam.SpamRun(spark, feed)
+    everyone = C.scorable_messages(run.sms)
+    values = C.tfidf(C.hashed_tf(C.tokens(everyone, run.stops)), run.idf, run.n_messages)
+    expected = _rounded(C.predict_with_scores(C.class_scores(everyone.select("msg_id"), values, run.priors, run.likelihoods)))
+
+    scores = C.class_scores
+    monkeypatch.setattr(C, "class_scores", lambda *tables: [files.extend(t.inputFiles()) for t in tables] and scores(*tables))
+    found = spam.sms_predict_all(spark, feed)
+    assert _rounded(found) == expected and found.count() == len(expected) == 67
+    assert files and not [f for f in files if "sms_messages" in f]
+    reasons = spam.spam_reasons(spark, feed).collect()
+    assert {r.msg_id for r in reasons} <= {r[0] for r in expected if r[1] == "spam"} and len(reasons) == len({(r.msg_id, r["rank"]) for r in reasons}) > 0
+
+
 def test_recall_matches_brute_force(spark, small):
     lists = {r.user_id: list(r.friends) for r in G.adjacency(read_table(spark, small, "friend_lists")).collect()}
     hidden = set()
